@@ -40,7 +40,7 @@ def valid_periods(periods: DataFrame) -> DataFrame:
         & F.col("finish").isNotNull() & (F.col("start") <= F.col("finish")))
 
 
-def _period_side(periods: DataFrame, bucket_seconds: int) -> DataFrame:
+def _period_side(periods: DataFrame, bucket_seconds: int, extra: list[str] | None = None) -> DataFrame:
     # Period columns get names of their own, so that both sides may come
     # from one parse of the same lines without ambiguous references.
     side = valid_periods(periods).select(
@@ -50,6 +50,7 @@ def _period_side(periods: DataFrame, bucket_seconds: int) -> DataFrame:
         F.col("at").alias("_p_at"),
         F.col("start").alias("_p_start"),
         F.col("finish").alias("_p_finish"),
+        *(extra or []),
     )
     span = F.sequence(time_bucket(F.col("_p_start"), bucket_seconds),
                       time_bucket(F.col("_p_finish"), bucket_seconds))
@@ -71,25 +72,27 @@ def _contains() -> Column:
 
 
 def join_interval(vehicles: DataFrame, periods: DataFrame, how: str = "inner",
-                  bucket_seconds: int = DAY_SECONDS, extra: list[str] | None = None) -> DataFrame:
+                  bucket_seconds: int = DAY_SECONDS, extra: list[str] | None = None,
+                  period_extra: list[str] | None = None) -> DataFrame:
     """Pair each vehicle event with every period event of its organization that contains it.
 
     ``vehicles`` has the vehicle table's columns and ``periods`` the period
     table's. ``how='inner'`` keeps matched pairs only; ``how='left'`` also
     keeps each unmatched vehicle event once, with null period columns.
-    ``extra`` names further vehicle-side columns to carry (e.g. ``source_file``).
-    Output: the joined table's twelve columns, then ``extra``.
+    ``extra`` and ``period_extra`` name further columns to carry from each
+    side (e.g. the file day of each event). Output: the joined table's
+    twelve columns, then ``extra``, then ``period_extra``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     extra = list(extra or [])
     v = _vehicle_side(vehicles, bucket_seconds, extra)
-    p = _period_side(periods, bucket_seconds)
+    p = _period_side(periods, bucket_seconds, period_extra)
     return v.join(p, _contains(), how).select(
         "organization_id", "vehicle_id", "vehicle_event", "vehicle_at", "location_at", "lat", "lng",
         "op_id", "op_event",
         F.col("_p_at").alias("at"), F.col("_p_start").alias("start"),
-        F.col("_p_finish").alias("finish"), *extra)
+        F.col("_p_finish").alias("finish"), *extra, *(period_extra or []))
 
 
 def unmatched_vehicles(vehicles: DataFrame, periods: DataFrame,
