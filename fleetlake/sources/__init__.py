@@ -3,9 +3,11 @@
 from fleetlake.sources.lake import (
     event_lines, landed_files, latest_landings, load_runs, read_table, stored_periods,
 )
-from fleetlake.sources.raw_files import day_glob, read_day_files, read_raw_files
+from fleetlake.sources.raw_files import (
+    day_glob, inferred_fields, read_day_files, read_raw_files, scan_day,
+)
 
 __all__ = [
-    "day_glob", "event_lines", "landed_files", "latest_landings", "load_runs",
-    "read_day_files", "read_raw_files", "read_table", "stored_periods",
+    "day_glob", "event_lines", "inferred_fields", "landed_files", "latest_landings", "load_runs",
+    "read_day_files", "read_raw_files", "read_table", "scan_day", "stored_periods",
 ]
