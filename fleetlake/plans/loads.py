@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import file_day
@@ -137,27 +139,40 @@ def days_with_files(raw: DataFrame, days: list[dt.date]) -> set[dt.date]:
     return {r.file_day for r in found}
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.hint("rebalance", *DAY_PARTS)
+def _overwrite_days(df: DataFrame, path: str) -> set[tuple[int, int, int]]:
+    """Replace the day partitions ``df`` has rows for; returns those days.
+
+    The days are gathered while the rows are written (an observed metric,
+    at most one entry per day), so no second pass over the data is needed.
+    """
+    seen = Observation(f"days-{uuid.uuid4().hex}")
+    key = F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
+    observed = df.observe(seen, F.collect_set(key).alias("days"))
+    (observed.hint("rebalance", *DAY_PARTS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAY_PARTS).parquet(path))
+    try:
+        keys = seen.get.get("days") or []
+    except Py4JJavaError:
+        # The optimizer removed the observed plan (its input was provably
+        # empty), so no metric was produced; ask the rows directly.
+        keys = [r[0] for r in df.select(key.alias("k")).distinct().collect()]
+    return {(k // 10_000, k // 100 % 100, k % 100) for k in keys}
 
 
 def _clear_empty_days(spark: SparkSession, path: str, schema, days: Iterable[dt.date],
                       present: set[tuple[int, int, int]]) -> None:
-    """Replace the partition of each loaded day that produced no rows with an empty one."""
+    """Replace the partition of each loaded day that produced no rows with an empty one.
+
+    Dynamic overwrite only touches days that have rows, so a day whose new
+    result is empty would otherwise keep its old rows.
+    """
     empty = spark.createDataFrame([], schema)
     for d in days:
         if (d.year, d.month, d.day) not in present:
             empty.write.mode("overwrite").parquet(f"{path}/year={d.year}/month={d.month}/day={d.day}")
 
 
-def _present_days(df: DataFrame, days: list[dt.date]) -> set[tuple[int, int, int]]:
-    keys = [(d.year, d.month, d.day) for d in days]
-    cond = F.struct(*DAY_PARTS).isin([F.struct(F.lit(y), F.lit(m), F.lit(d)) for y, m, d in keys])
-    return {(r.year, r.month, r.day) for r in df.where(cond).select(*DAY_PARTS).distinct().collect()}
-
-
 def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out: str,
               history: DataFrame | None = None) -> LoadReport:
     """Load the given file days into the date-partitioned lake tables under ``out``.
@@ -182,15 +197,13 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
     envelopes = env.parse_envelopes(_select_days(raw, loaded), keep=["file_day"])
     envelopes = envelopes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _overwrite_days(_with_day_parts(env.vehicle_rows(envelopes, ["file_day"])).drop("file_day"),
-                        f"{out}/vehicle")
-        _overwrite_days(_with_day_parts(env.period_rows(envelopes, ["file_day"])).drop("file_day"),
-                        f"{out}/operating_period")
+        for table, rows, schema in (
+                ("vehicle", env.vehicle_rows(envelopes, ["file_day"]), VEHICLE),
+                ("operating_period", env.period_rows(envelopes, ["file_day"]), PERIOD)):
+            written = _overwrite_days(_with_day_parts(rows).drop("file_day"), f"{out}/{table}")
+            _clear_empty_days(spark, f"{out}/{table}", schema, loaded, written)
     finally:
         envelopes.unpersist()
-    for table, schema in (("vehicle", VEHICLE), ("operating_period", PERIOD)):
-        written = read_lake_table(spark, out, table)
-        _clear_empty_days(spark, f"{out}/{table}", schema, loaded, _present_days(written, loaded))
 
     vehicles = read_lake_table(spark, out, "vehicle")
     vehicles = vehicles.where(F.struct(*DAY_PARTS).isin(
@@ -200,9 +213,8 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
         periods = periods.unionByName(history.select(*PERIOD_COLUMNS))
     joined = intervals.join_interval(vehicles.select(*VEHICLE_COLUMNS, *DAY_PARTS), periods,
                                      extra=list(DAY_PARTS))
-    _overwrite_days(joined, f"{out}/joined")
-    _clear_empty_days(spark, f"{out}/joined", JOINED, loaded,
-                      _present_days(read_lake_table(spark, out, "joined"), loaded))
+    written = _overwrite_days(joined, f"{out}/joined")
+    _clear_empty_days(spark, f"{out}/joined", JOINED, loaded, written)
     return LoadReport(loaded, skipped)
 
 
