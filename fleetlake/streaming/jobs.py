@@ -278,25 +278,36 @@ def start_merge_periods(stream: DataFrame, out: str, checkpoint: str, initial: D
 
     Version -1 is ``initial`` (a state table, see
     :func:`fleetlake.operators.periods.merge_state`). Batch n reads the
-    version before it and writes version n; a replayed batch rewrites its
-    own version from the same base, so restarts are exact.
+    newest version below n and writes version n, then records n in the
+    version log; a replayed batch rewrites its own version from the same
+    base, so restarts are exact. Period state is small (one row per period),
+    so each version is a full copy.
     """
     base = f"{out}/state"
-    initial.write.mode("overwrite").parquet(f"{base}/version=-1")
+    if _latest_version(initial.sparkSession, out) is None:
+        _write_version(initial, out, -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest_version(spark, base, below=batch_id)
-        state = spark.read.parquet(f"{base}/version={previous}")
-        merged = per.merge_state(state, env.period_rows(_parsed(batch)))
-        merged.write.mode("overwrite").parquet(f"{base}/version={batch_id}")
+        previous = _latest_version(spark, out, below=batch_id)
+        state = spark.read.schema(per.STATE_SCHEMA).parquet(f"{base}/version={previous}")
+        _write_version(per.merge_state(state, env.period_rows(_parsed(batch))), out, batch_id)
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger)).start())
 
 
-def _latest_version(spark: SparkSession, base: str, below: int | None = None) -> int:
-    versions = spark.read.parquet(base).select("version").distinct()
+def _write_version(state: DataFrame, out: str, version: int) -> None:
+    state.select(*per.STATE_COLUMNS).write.mode("overwrite").parquet(f"{out}/state/version={version}")
+    (state.sparkSession.createDataFrame([(version,)], "version bigint")
+     .write.mode("overwrite").parquet(f"{out}/versions/v={version}"))
+
+
+def _latest_version(spark: SparkSession, out: str, below: int | None = None) -> int | None:
+    try:
+        versions = spark.read.schema("version bigint").parquet(f"{out}/versions")
+    except AnalysisException:
+        return None
     if below is not None:
         versions = versions.where(F.col("version") < below)
     return versions.agg(F.max("version")).first()[0]
@@ -304,6 +315,5 @@ def _latest_version(spark: SparkSession, base: str, below: int | None = None) ->
 
 def read_merge_periods(spark: SparkSession, out: str) -> DataFrame:
     """Live periods of the newest state version."""
-    base = f"{out}/state"
-    version = _latest_version(spark, base)
-    return per.live_periods(spark.read.parquet(f"{base}/version={version}"))
+    version = _latest_version(spark, out)
+    return per.live_periods(spark.read.schema(per.STATE_SCHEMA).parquet(f"{out}/state/version={version}"))
