@@ -7,13 +7,38 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals
-from fleetlake.session import apply_defaults
+from fleetlake.session import apply_defaults, work_dir
 from fleetlake.sources import lake
 
 
+# Parsed tables written once per session and input snapshot, keyed by the
+# lake root and the files its raw table is made of.
+_MATERIALIZED: dict[tuple, str] = {}
+
+
+def materialized(spark: SparkSession, key: tuple, build, purpose: str) -> DataFrame:
+    """Read the Parquet copy of ``build()`` for ``key``, writing it on first use.
+
+    The copy lives in the shared work folder, so it survives lost executors
+    and cuts the lineage back to the JSON parse; later queries read compact
+    columns instead of parsing every line again.
+    """
+    path = _MATERIALIZED.get(key)
+    if path is None:
+        path = work_dir(spark, purpose)
+        build().write.parquet(path)
+        _MATERIALIZED[key] = path
+    return spark.read.parquet(path)
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple:
+    return (root, tuple(sorted(lake.read_table(spark, root, "event_lines").inputFiles())))
+
+
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
     apply_defaults(spark)
-    return env.parse_envelopes(lake.event_lines(spark, root))
+    return materialized(spark, ("envelopes",) + _snapshot(spark, root),
+                        lambda: env.parse_envelopes(lake.event_lines(spark, root)), "envelopes")
 
 
 def parse_envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +72,11 @@ def flatten_period(spark: SparkSession, root: str) -> DataFrame:
 def joined(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
     """The published joined table: vehicle events paired with the periods containing them."""
     envelopes = _envelopes(spark, root)
-    return intervals.join_interval(env.vehicle_rows(envelopes), env.period_rows(envelopes), how)
+
+    def build() -> DataFrame:
+        return intervals.join_interval(env.vehicle_rows(envelopes), env.period_rows(envelopes), how)
+
+    return materialized(spark, ("joined", how) + _snapshot(spark, root), build, f"joined-{how}")
 
 
 def join_interval(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing is the costliest step of every query, and it runs before the
+    first shuffle, so its parallelism is that of the scan. A large lake has
+    many files and row groups and is left as it is; a few large row groups
+    (one task each) are hash-partitioned on ``keys`` over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, *keys)
+
+
 def event_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines: source_file, line_no, line."""
-    return read_table(spark, root, "event_lines").select("source_file", "line_no", "line")
+    raw = read_table(spark, root, "event_lines").select("source_file", "line_no", "line")
+    return spread(raw, ["source_file", "line_no"])
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:

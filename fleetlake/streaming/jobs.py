@@ -21,7 +21,7 @@ from fleetlake.operators import distance as dist
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals
 from fleetlake.operators import periods as per
-from fleetlake.schema import JOINED_COLUMNS, PERIOD_COLUMNS, VEHICLE_COLUMNS
+from fleetlake.schema import JOINED, JOINED_COLUMNS, PERIOD_COLUMNS, VEHICLE_COLUMNS
 from fleetlake.streaming.feed import on_time, trigger_options
 
 BATCH = "batch_id"
@@ -38,6 +38,21 @@ def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.parquet(path).select(*columns)
 
 
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A batch-keyed state table; empty (with its schema) before its first rows arrive."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+_V_STATE = ("organization_id string, vehicle_id string, event string, vehicle_at timestamp, "
+            "location_at timestamp, lat double, lng double, batch_id bigint, vday date")
+_P_STATE = ("organization_id string, op_id string, event string, at timestamp, start timestamp, "
+            "finish timestamp, batch_id bigint")
+_PAIRS = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in JOINED.fields) + ", batch_id bigint"
+
+
 # ---------------------------------------------------------------- land raw
 
 def start_land_raw(stream: DataFrame, target: str, checkpoint: str,
@@ -101,23 +116,57 @@ def on_time_vehicles(envelopes: DataFrame) -> DataFrame:
         on_time(F.col("vehicle_at"), F.col("source_file"))).select(*VEHICLE_COLUMNS)
 
 
-def start_interval_join(stream: DataFrame, target: str, checkpoint: str,
+def _join_step(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Append a batch's rows to the join state and write the pairs it completes.
+
+    State lives in lake tables under ``out/state``: on-time vehicle rows
+    partitioned by batch and by the UTC day of vehicle_at, and period rows
+    partitioned by batch. The batch's new pairs are its vehicles against
+    every period seen so far, plus earlier vehicles against its periods;
+    the latter reads only the vehicle days those periods cover. Every pair
+    is therefore written exactly once, by the batch that completes it.
+    Returns the batch's pairs as written.
+    """
+    spark = batch.sparkSession
+    envelopes = _parsed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vehicles = on_time_vehicles(envelopes).withColumn("vday", F.to_date("vehicle_at"))
+        _write_batch(vehicles, f"{out}/state/vehicle", batch_id, ["vday"])
+        _write_batch(env.period_rows(envelopes), f"{out}/state/operating_period", batch_id)
+    finally:
+        envelopes.unpersist()
+    up_to = F.col(BATCH) <= batch_id
+    v_state = _read_state(spark, f"{out}/state/vehicle", _V_STATE).where(up_to)
+    p_state = _read_state(spark, f"{out}/state/operating_period", _P_STATE).where(up_to)
+    new_v = v_state.where(F.col(BATCH) == batch_id).select(*VEHICLE_COLUMNS)
+    new_p = p_state.where(F.col(BATCH) == batch_id).select(*PERIOD_COLUMNS)
+    pairs = intervals.join_interval(new_v, p_state.select(*PERIOD_COLUMNS))
+    span = intervals.valid_periods(new_p).agg(F.min(F.to_date("start")), F.max(F.to_date("finish"))).first()
+    if span[0] is not None:
+        old_v = v_state.where((F.col(BATCH) < batch_id)
+                              & F.col("vday").between(F.lit(span[0]), F.lit(span[1])))
+        pairs = pairs.unionByName(intervals.join_interval(old_v.select(*VEHICLE_COLUMNS), new_p))
+    _write_batch(pairs, f"{out}/pairs", batch_id)
+    return _read_state(spark, f"{out}/pairs", _PAIRS).where(F.col(BATCH) == batch_id)
+
+
+def start_interval_join(stream: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Pair on-time vehicle events with the periods containing them, whatever the arrival order.
 
-    A stream-stream inner join on (organization_id, day bucket) with the
-    range test as its condition: both sides are kept in the state store, so
-    a period arriving after its vehicle events still meets them, and each
-    pair is emitted once, to a file sink.
+    See :func:`_join_step`: a period arriving after its vehicle events still
+    meets them, and a replayed batch rewrites its own state and pairs.
     """
-    envelopes = _parsed(stream)
-    joined = intervals.join_interval(on_time_vehicles(envelopes), env.period_rows(envelopes))
-    return (joined.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**trigger_options(trigger)).start(target))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _join_step(batch, batch_id, out)
+
+    return (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger)).start())
 
 
-def read_interval_join(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*JOINED_COLUMNS)
+def read_interval_join(spark: SparkSession, out: str) -> DataFrame:
+    """All pairs written so far."""
+    return _read_state(spark, f"{out}/pairs", _PAIRS).select(*JOINED_COLUMNS)
 
 
 # ---------------------------------------------------------------- distance per period
@@ -126,35 +175,18 @@ def start_distance_per_period(stream: DataFrame, out: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-period average distance current as vehicle and period events arrive.
 
-    Per batch: on-time positions and valid period events are appended to
-    state tables; the periods the batch can change (its own period events,
-    and the periods its new positions fall in) are recomputed in full from
-    the state tables, and their rows are appended to a keyed result log.
-    The current result is the latest row of each (organization_id, op_id).
+    Per batch, the interval-join step writes the pairs the batch completes;
+    the periods those pairs belong to are recomputed in full from the stored
+    pairs and appended to a keyed result log. The current result is the
+    latest row of each (organization_id, op_id).
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        envelopes = _parsed(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_vehicles = on_time_vehicles(envelopes).where(
-                F.col("organization_id").isNotNull() & F.col("vehicle_id").isNotNull()
-                & F.col("lat").isNotNull() & F.col("lng").isNotNull())
-            new_periods = intervals.valid_periods(env.period_rows(envelopes))
-            _write_batch(new_vehicles, f"{out}/state/vehicle", batch_id)
-            _write_batch(new_periods, f"{out}/state/operating_period", batch_id)
-        finally:
-            envelopes.unpersist()
-        vehicles = _read_batches(spark, f"{out}/state/vehicle", VEHICLE_COLUMNS)
-        periods = _read_batches(spark, f"{out}/state/operating_period", PERIOD_COLUMNS)
-        mine = F.col(BATCH) == batch_id
-        fresh_vehicles = spark.read.parquet(f"{out}/state/vehicle").where(mine).select(*VEHICLE_COLUMNS)
-        fresh_periods = spark.read.parquet(f"{out}/state/operating_period").where(mine)
-        touched = (intervals.join_interval(fresh_vehicles, periods).select("organization_id", "op_id")
-                   .unionByName(fresh_periods.select("organization_id", "op_id"))
-                   .where(F.col("organization_id").isNotNull()).distinct())
-        affected = periods.join(touched, ["organization_id", "op_id"], "left_semi")
-        result = dist.period_average_distance(
-            dist.vehicle_period_distance(intervals.join_interval(vehicles, affected)))
+        fresh = _join_step(batch, batch_id, out)
+        touched = fresh.select("organization_id", "op_id").distinct()
+        pairs = (_read_state(spark, f"{out}/pairs", _PAIRS).where(F.col(BATCH) <= batch_id)
+                 .join(touched, ["organization_id", "op_id"], "left_semi").select(*JOINED_COLUMNS))
+        result = dist.period_average_distance(dist.vehicle_period_distance(pairs))
         _write_batch(result, f"{out}/result", batch_id)
 
     return (stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)

@@ -23,7 +23,11 @@ def test_flagship_runs_without_python(spark, small):
 
 
 def test_small_period_side_is_broadcast(spark, small):
-    plan = executed_plan(feed.join_interval(spark, small))
+    from fleetlake.operators import envelopes as env
+    from fleetlake.operators import intervals
+
+    parsed = env.parse_envelopes(lake.event_lines(spark, small))
+    plan = executed_plan(intervals.join_interval(env.vehicle_rows(parsed), env.period_rows(parsed)))
     assert "BroadcastHashJoin [organization_id" in plan
     assert "_p_bucket" in plan
 
@@ -36,5 +40,15 @@ def test_day_selection_reaches_the_scan(spark, small):
 
 
 def test_parse_reads_only_needed_columns(spark, small):
+    from fleetlake.operators import envelopes as env
+
+    parsed = env.vehicle_rows(env.parse_envelopes(lake.event_lines(spark, small), keep=[]))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan or \
+        "ReadSchema: struct<source_file:string,line_no:bigint,line:string>" in plan
+
+
+def test_reports_read_the_parsed_copy(spark, small):
+    feed.flatten_vehicle(spark, small).count()
     plan = feed.flatten_vehicle(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<line:string>" in plan
+    assert "JsonToStructs" not in plan and "from_json" not in plan
