@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB statements or Python references."""
+"""Comparison helpers: Spark results against DuckDB statements or plain Python computations."""
 
 from __future__ import annotations
 

@@ -13,8 +13,8 @@ from tests.builders import period_line, raw_frame, t, vehicle_line
 from fleetlake.operators.intervals import join_interval
 
 
-def test_reference_sample_counts_and_columns(spark):
-    # Three events of one organization, shaped like the job's own sample.
+def test_three_event_sample_counts_and_columns(spark):
+    # Three events of one organization: two vehicle updates inside one five-minute period.
     lines = [
         vehicle_line("org-a", "veh-1", t("18:17:10.101"), 52.45, 13.46),
         vehicle_line("org-a", "veh-2", t("18:17:10.123"), 52.47, 13.24),
