@@ -316,8 +316,9 @@ def start_merge_periods(stream: DataFrame, out: str, checkpoint: str, initial: D
     so each version is a full copy.
     """
     base = f"{out}/state"
-    if _latest_version(initial.sparkSession, out) is None:
-        _write_version(initial, out, -1)
+    # Rewriting the initial version on a restart is harmless: it holds the
+    # same rows, and every later version is preferred to it.
+    _write_version(initial, out, -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
