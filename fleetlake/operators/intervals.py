@@ -86,13 +86,26 @@ def join_interval(vehicles: DataFrame, periods: DataFrame, how: str = "inner",
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     extra = list(extra or [])
+    period_extra = list(period_extra or [])
     v = _vehicle_side(vehicles, bucket_seconds, extra)
     p = _period_side(periods, bucket_seconds, period_extra)
-    return v.join(p, _contains(), how).select(
+    columns = ["organization_id", "vehicle_id", "vehicle_event", "vehicle_at", "location_at", "lat", "lng",
+               "op_id", "op_event", F.col("_p_at").alias("at"), F.col("_p_start").alias("start"),
+               F.col("_p_finish").alias("finish"), *extra, *period_extra]
+    if how == "inner":
+        return v.join(p, _contains(), "inner").select(*columns)
+    # Events without an organization or a time match nothing. They skip the
+    # join instead of all hashing to one partition of its shuffle.
+    keyed = F.col("organization_id").isNotNull() & F.col(_BUCKET).isNotNull()
+    matched = v.where(keyed).join(p, _contains(), "left").select(*columns)
+    empty = {c.name: c.dataType for c in p.schema.fields}
+    unkeyed = v.where(~keyed).select(
         "organization_id", "vehicle_id", "vehicle_event", "vehicle_at", "location_at", "lat", "lng",
-        "op_id", "op_event",
-        F.col("_p_at").alias("at"), F.col("_p_start").alias("start"),
-        F.col("_p_finish").alias("finish"), *extra, *(period_extra or []))
+        F.lit(None).cast(empty["op_id"]).alias("op_id"), F.lit(None).cast(empty["op_event"]).alias("op_event"),
+        F.lit(None).cast(empty["_p_at"]).alias("at"), F.lit(None).cast(empty["_p_start"]).alias("start"),
+        F.lit(None).cast(empty["_p_finish"]).alias("finish"), *extra,
+        *[F.lit(None).cast(empty[c]).alias(c) for c in period_extra])
+    return matched.unionByName(unkeyed)
 
 
 def unmatched_vehicles(vehicles: DataFrame, periods: DataFrame,
@@ -103,4 +116,6 @@ def unmatched_vehicles(vehicles: DataFrame, periods: DataFrame,
     """
     v = vehicles.withColumn(_BUCKET, time_bucket(F.col("vehicle_at"), bucket_seconds))
     p = _period_side(periods, bucket_seconds).select("_p_org", "_p_bucket", "_p_start", "_p_finish")
-    return v.join(p, _contains(), "left_anti").select(*VEHICLE_COLUMNS)
+    keyed = F.col("organization_id").isNotNull() & F.col(_BUCKET).isNotNull()
+    return (v.where(keyed).join(p, _contains(), "left_anti").select(*VEHICLE_COLUMNS)
+            .unionByName(v.where(~keyed).select(*VEHICLE_COLUMNS)))
