@@ -28,6 +28,17 @@ def avg_distance_per_period(spark: SparkSession, root: str) -> DataFrame:
     return dist.period_average_distance(distance_per_vehicle(spark, root))
 
 
+def avg_distance_per_period_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Average distance per period, matching vehicle events against the stored history too.
+
+    The flagship sees only the feed's own period events; here the periods of
+    the warehouse's stored history join in as well, so a period that began
+    before the feed window counts the positions reported inside the window.
+    """
+    joined = feed.join_interval_cross_day(spark, root)
+    return dist.period_average_distance(dist.vehicle_period_distance(joined))
+
+
 def vehicle_daily_distance(spark: SparkSession, root: str) -> DataFrame:
     """Distance each vehicle travelled per UTC day, in or out of operating periods."""
     return dist.daily_vehicle_distance(feed.vehicles(spark, root))
@@ -98,3 +109,13 @@ SELECT organization_id, op_id, vehicle_id, n_positions, distance_mm FROM per_veh
 AVG_DISTANCE_PER_PERIOD_SQL = feed.FEED_TABLES_SQL + """
 SELECT organization_id, op_id, n_vehicles, total_distance_mm, avg_distance_m FROM per_period
 """
+
+AVG_DISTANCE_PER_PERIOD_WITH_HISTORY_SQL = feed.FEED_TABLES_SQL.replace(
+    "FROM vehicle v JOIN operating_period p",
+    """FROM vehicle v JOIN (
+      SELECT organization_id, op_id, event, "at", start, finish, source_file FROM operating_period
+      UNION ALL
+      SELECT organization_id, op_id, event, timezone('UTC', "at"), timezone('UTC', start),
+             timezone('UTC', finish), NULL FROM stored_periods) p""") + """
+SELECT organization_id, op_id, n_vehicles, total_distance_mm, avg_distance_m FROM per_period
+"""
