@@ -59,6 +59,16 @@ def periods(spark: SparkSession, root: str, extra: list[str] | None = None) -> D
     return env.period_rows(_envelopes(spark, root), extra)
 
 
+def filter_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes whose entity tag is exactly ``vehicle`` (any event), before flattening."""
+    return _envelopes(spark, root).where(F.col("on") == "vehicle")
+
+
+def filter_period(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes whose entity tag is exactly ``operating_period`` (any event), before flattening."""
+    return _envelopes(spark, root).where(F.col("on") == "operating_period")
+
+
 def flatten_vehicle(spark: SparkSession, root: str) -> DataFrame:
     """The published vehicle table: seven flat columns per vehicle event."""
     return vehicles(spark, root)
@@ -195,6 +205,16 @@ SELECT source_file, line_no, event, "on", organization_id, data_id, lat, lng, "a
 FROM envelopes
 """
 
+FILTER_VEHICLE_SQL = FEED_TABLES_SQL + """
+SELECT source_file, line_no, event, "on", organization_id, data_id, lat, lng, "at", location_at, start, finish
+FROM envelopes WHERE "on" = 'vehicle'
+"""
+
+FILTER_PERIOD_SQL = FEED_TABLES_SQL + """
+SELECT source_file, line_no, event, "on", organization_id, data_id, lat, lng, "at", location_at, start, finish
+FROM envelopes WHERE "on" = 'operating_period'
+"""
+
 FLATTEN_VEHICLE_SQL = FEED_TABLES_SQL + """
 SELECT organization_id, vehicle_id, event, vehicle_at, location_at, lat, lng FROM vehicle
 """
