@@ -124,3 +124,20 @@ def test_cli_exit_status_on_failure():
                           capture_output=True, timeout=300,
                           cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__)))).returncode
     assert code != 0
+
+
+def test_cli_runs_a_day_end_to_end():
+    uploads, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_uploads(uploads, day_lines())
+    target = os.path.join(out, "processed")
+    run = subprocess.run([sys.executable, "-m", "fleetlake.cli", "--day", "2024-03-01", "--input", uploads,
+                          "--output", target, "--master", "local[2]"],
+                         capture_output=True, timeout=300,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert sorted(os.listdir(target)) == ["joined", "operating_period", "vehicle"]
+    again = subprocess.run([sys.executable, "-m", "fleetlake.cli", "--day", "2024-03-02", "--input", uploads,
+                            "--output", target, "--master", "local[2]"],
+                           capture_output=True, timeout=300,
+                           cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert again.returncode != 0
