@@ -27,7 +27,7 @@ _BACKFILLS: dict[tuple[str, str], str] = {}
 
 def _database(spark: SparkSession, purpose: str) -> str:
     name = f"fleetlake_{purpose}_{uuid.uuid4().hex[:8]}"
-    catalog.create_database(spark, name)
+    catalog.create_database(spark, name, work_dir(spark, f"db-{purpose}"))
     return name
 
 

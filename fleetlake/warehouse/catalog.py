@@ -109,5 +109,7 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def create_database(spark: SparkSession, name: str) -> None:
-    run_sql(spark, f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database; with ``location`` its managed files go there, not the default warehouse."""
+    where = f" LOCATION {_literal(location)}" if location else ""
+    run_sql(spark, f"CREATE DATABASE IF NOT EXISTS {quote(name)}{where}")

@@ -19,7 +19,7 @@ def lake(spark):
     (spark.createDataFrame(rows, "n bigint, year int, month int, day int")
      .write.partitionBy("year", "month", "day").parquet(os.path.join(root, "t")))
     db = f"test_{uuid.uuid4().hex[:8]}"
-    catalog.create_database(spark, db)
+    catalog.create_database(spark, db, os.path.join(root, "db"))
     return root, db
 
 
