@@ -279,15 +279,20 @@ def start_on_time_rows(stream: DataFrame, out: str, checkpoint: str,
             .start(f"{out}/rows"))
 
 
-def close_event_counts(spark: SparkSession, out: str) -> None:
+def close_event_counts(spark: SparkSession, out: str, delivered: DataFrame | None = None) -> None:
     """At the end of a finite feed, emit the windows the watermark has not yet closed.
 
-    They go to a folder of their own: the stream's file sink only lists the
-    files its own log committed.
+    The rows come from ``delivered`` (a batch read of every raw line the
+    stream delivered) or, without it, from the on-time rows kept by
+    :func:`start_on_time_rows`. The windows go to a folder of their own: the
+    stream's file sink only lists the files its own log committed.
     """
+    if delivered is not None:
+        rows = on_time_vehicles(_parsed(delivered)).select("organization_id", "vehicle_id", "vehicle_at")
+    else:
+        rows = spark.read.parquet(f"{out}/rows")
     emitted = spark.read.parquet(f"{out}/windows").select("organization_id", "window_start")
-    rest = window_counts(spark.read.parquet(f"{out}/rows")).join(
-        emitted, ["organization_id", "window_start"], "left_anti")
+    rest = window_counts(rows).join(emitted, ["organization_id", "window_start"], "left_anti")
     rest.write.mode("overwrite").parquet(f"{out}/closed")
 
 
