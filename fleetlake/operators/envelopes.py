@@ -19,10 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import parse_instant
-from fleetlake.schema import (
-    CORRUPT_COLUMN, ENVELOPE_TEXT, JOINED_COLUMNS, PERIOD_COLUMNS, PERIOD_TAG, VEHICLE_COLUMNS,
-    VEHICLE_TAG,
-)
+from fleetlake.schema import CORRUPT_COLUMN, ENVELOPE_TEXT, PERIOD_TAG, VEHICLE_TAG
 
 NOT_OBJECT = "not_object"
 UNKNOWN_ENTITY = "unknown_entity"
@@ -134,6 +131,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "JOINED_COLUMNS", "NOT_OBJECT", "PERIOD_COLUMNS", "UNKNOWN_ENTITY", "VEHICLE_COLUMNS",
-    "classify_lines", "parse_envelopes", "period_rows", "quarantine", "vehicle_rows",
+    "NOT_OBJECT", "UNKNOWN_ENTITY", "classify_lines", "parse_envelopes", "period_rows", "quarantine",
+    "vehicle_rows",
 ]

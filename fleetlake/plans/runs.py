@@ -13,7 +13,7 @@ from fleetlake.operators import envelopes as env
 from fleetlake.plans import loads
 from fleetlake.plans.feed import FEED_TABLES_SQL
 from fleetlake.plans.quality import FEED_FIRST_DAY, FEED_LAST_DAY
-from fleetlake.schema import PERIOD_COLUMNS, VEHICLE_COLUMNS
+from fleetlake.schema import PERIOD_COLUMNS
 from fleetlake.session import apply_defaults, work_dir
 from fleetlake.sources import lake
 
@@ -166,10 +166,6 @@ def incremental_file_load(spark: SparkSession, root: str,
     return incremental_load(spark, raw, manifest, out, ckpt, history)
 
 
-def vehicle_rows_of(spark: SparkSession, out: str) -> DataFrame:
-    return loads.read_lake_table(spark, out, "vehicle").select(*VEHICLE_COLUMNS, *loads.DAY_PARTS)
-
-
 RESUME_DAILY_LOADS_SQL = FEED_TABLES_SQL + """
 , w AS (SELECT CAST(unnest(range(DATE '2024-03-01', DATE '2024-03-29', INTERVAL 1 DAY)) AS DATE) AS day)
 , done AS (SELECT DISTINCT day FROM load_runs WHERE status = 'succeeded')
