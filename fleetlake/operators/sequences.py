@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 SEGMENT_SECONDS = 86_400
 _SEG = "_segment"
 _FIRST = "_first_in_segment"
-_LAST = "_last_in_segment"
 
 
 def time_segment(ts: Column, seconds: int = SEGMENT_SECONDS) -> Column:
@@ -34,7 +33,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     """Add ``prev_<v>`` for each of ``values``: the value of the row before, in ``order``.
 
     Rows are ordered ascending with nulls first. ``keys`` must be non-null.
-    ``segment`` must be monotone in
+    Rows equal in every order column must be equal in ``values`` (true when
+    ``values`` are among the order columns). ``segment`` must be monotone in
     ``order``; by default it is the day of the first order column. With
     ``segment`` a constant this is a plain window over the whole group.
     """
@@ -42,21 +42,22 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     if segment is None:
         segment = time_segment(F.col(order[0]))
     ordering = [F.col(c).asc_nulls_first() for c in order]
+    staged = df.withColumn(_SEG, segment)
     w = Window.partitionBy(*keys, _SEG).orderBy(*ordering)
-    lagged = (df.withColumn(_SEG, segment)
-              .withColumn(_FIRST, F.lag(F.lit(1)).over(w).isNull())
-              .withColumn(_LAST, F.lead(F.lit(1)).over(w).isNull()))
+    lagged = staged.withColumn(_FIRST, F.lag(F.lit(1)).over(w).isNull())
     for v in values:
         lagged = lagged.withColumn(prefix + v, F.lag(v).over(w))
 
-    # The last row of each segment comes straight from the sorted window;
-    # the summary has one row per group and segment.
-    carried = (lagged.where(F.col(_LAST))
-               .select(*keys, _SEG, F.struct(*values).alias("_last"))
+    # The last row of each segment is the greatest struct of the order
+    # columns (struct comparison puts nulls first, like the window). The
+    # maximum combines map-side, so only about one row per group, segment
+    # and task is shuffled, instead of every row a second time.
+    last = F.max(F.struct(*order, *[v for v in values if v not in order]))
+    carried = (staged.groupBy(*keys, _SEG).agg(last.alias("_last"))
                .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_SEG)))
                .drop("_last"))
     out = lagged.join(carried, [*keys, _SEG], "left")
     for v in values:
         out = out.withColumn(prefix + v, F.when(F.col(_FIRST), F.col(f"_carry.{v}"))
                              .otherwise(F.col(prefix + v)))
-    return out.drop(_SEG, _FIRST, _LAST, "_carry")
+    return out.drop(_SEG, _FIRST, "_carry")
