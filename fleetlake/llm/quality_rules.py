@@ -36,7 +36,7 @@ RULES = {
     "symbols": ("n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     "word_length": ("word_chars between 3 * n_words and 10 * n_words",
                     "word_chars not between 2 * n_words and 14 * n_words"),
-    "line_repeats": ("n_dup_lines = 0 and n_lines > 2", "n_dup_lines > 0.3 * n_lines"),
+    "line_repeats": ("n_dup_lines = 0 and n_lines > 2", "n_dup_lines > 0.5 * n_lines"),
     "phrase_repeats": ("n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.3 * n_words"),
     "capitals": ("n_capitals <= 0.15 * n_letters", "n_capitals > 0.4 * n_letters"),
     "common_words": ("n_common >= 0.08 * n_words", "n_common < 0.02 * n_words"),
@@ -90,45 +90,50 @@ def _inside(condition: str, struct: str) -> str:
 
 @dataclass(frozen=True)
 class RuleModel:
-    """The share of good documents and each rule's accuracy where it votes."""
+    """The share of good documents, and how often each rule votes -1, 0 and 1 on bad and on good ones."""
 
     prior: float
-    accuracy: dict[str, float]
+    votes: dict[str, tuple[tuple[float, float, float], tuple[float, float, float]]]
 
     def posterior(self, counts: str = "counts") -> Column:
         """Probability that a document is good, given the votes of all rules."""
-        odds = F.lit(_logit(self.prior))
-        for rule, accuracy in self.accuracy.items():
-            odds = odds + vote(rule, counts) * F.lit(_logit(accuracy))
+        odds = F.lit(math.log(self.prior / (1 - self.prior)))
+        for rule, (bad, good) in self.votes.items():
+            against, silent, in_favour = (math.log(g / b) for b, g in zip(bad, good, strict=True))
+            cast = vote(rule, counts)
+            odds = odds + F.when(cast < 0, against).when(cast > 0, in_favour).otherwise(silent)
         return 1 / (1 + F.exp(-odds))
 
 
-def _logit(p: float) -> float:
-    return math.log(p / (1 - p))
-
-
 def estimate(patterns: np.ndarray, weights: np.ndarray, rounds: int = 200) -> tuple[float, np.ndarray]:
-    """Prior and accuracies by expectation-maximisation.
+    """Share of good documents, and vote frequencies [class, rule, vote + 1], by expectation-maximisation.
 
     ``patterns`` has a row of votes per distinct pattern, ``weights`` its number
-    of documents. Starting from rules that are right four times in five, and
-    keeping accuracies above one half, fixes which of the two classes is the
-    good one. Two pseudo-votes per rule keep unseen rules at their start.
+    of documents. Each rule knows one kind of bad text and finds nothing wrong
+    with the others, so a rule's accuracy is estimated apart for either class.
+    The start, good unless a rule objects, fixes which class is the good one;
+    a rule whose objections turn out to be commoner on good documents, or
+    whose approvals on bad ones, counts for nothing. Pseudo-votes keep rules
+    without votes near the start.
     """
-    prior, accuracy = 0.5, np.full(patterns.shape[1], 0.8)
-    voted = (patterns != 0) * weights[:, None]
+    cast = np.stack([patterns == v for v in (-1, 0, 1)], axis=-1).astype(float)
+    start = np.array([[0.3, 0.2, 0.5], [0.05, 0.2, 0.75]])
+    good = np.where((patterns < 0).any(1), 0.1, 0.95)
+    prior, tables = 0.5, np.repeat(start[:, None], patterns.shape[1], axis=1)
     for _ in range(rounds if weights.sum() else 0):
-        odds = math.log(prior / (1 - prior)) + patterns @ np.log(accuracy / (1 - accuracy))
+        of_class = np.stack([1 - good, good]) * weights
+        found = np.einsum("cp,prv->crv", of_class, cast) + 2 * start[:, None]
+        found /= found.sum(-1, keepdims=True)
+        useless = (found[1, :, 0] >= found[0, :, 0]) | (found[1, :, 2] <= found[0, :, 2])
+        found[:, useless] = found[:, useless].mean(0)
+        prior = float((of_class[1].sum() + 1) / (weights.sum() + 2))
+        moved = np.abs(found - tables).max()
+        tables = found
+        odds = math.log(prior / (1 - prior)) + np.einsum("prv,rv->p", cast, np.log(tables[1] / tables[0]))
         good = 1 / (1 + np.exp(-odds))
-        right = np.where(patterns > 0, good[:, None], 1 - good[:, None])
-        fresh = ((right * voted).sum(0) + 1.6) / (voted.sum(0) + 2)
-        fresh = fresh.clip(0.55, 0.99)
-        prior = float(np.clip((good @ weights + 1) / (weights.sum() + 2), 0.01, 0.99))
-        moved = np.abs(fresh - accuracy).max()
-        accuracy = fresh
         if moved < 1e-6:
             break
-    return prior, accuracy
+    return prior, tables
 
 
 def fit(counted: DataFrame, counts: str = "counts") -> RuleModel:
@@ -136,8 +141,9 @@ def fit(counted: DataFrame, counts: str = "counts") -> RuleModel:
     names = list(RULES)
     rows = counted.groupBy(*(vote(rule, counts).alias(rule) for rule in names)).count().collect()
     patterns = np.array([row[:-1] for row in rows], dtype=float).reshape(-1, len(names))
-    prior, accuracy = estimate(patterns, np.array([row[-1] for row in rows], dtype=float))
-    return RuleModel(prior, dict(zip(names, map(float, accuracy), strict=True)))
+    prior, tables = estimate(patterns, np.array([row[-1] for row in rows], dtype=float))
+    return RuleModel(prior, {rule: tuple(tuple(map(float, row)) for row in tables[:, i])
+                             for i, rule in enumerate(names)})
 
 
 def base_failed(counts: str = "counts") -> Column:
