@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.text import documents, free_name, measured
 
-_SPACE = "\t-\r \x85\xa0  -     　"  # Unicode white space
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode white space
 # A run of other characters with one space before it, or white space up to the last one before a word.
 CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # How a vocabulary of this kind splits text into words.

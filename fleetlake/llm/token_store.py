@@ -30,7 +30,7 @@ _BUCKET_KEYS = 4
 
 def _mixed(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of ``keys`` for each seed."""
-    x = keys.astype(np.uint64) + (np.asarray(seed, np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = keys.astype(np.uint64) + (np.atleast_1d(np.asarray(seed, np.uint64)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return x ^ (x >> np.uint64(31))
