@@ -35,7 +35,8 @@ def resume(spark: SparkSession, raw: DataFrame, run_log_path: str, out: str,
 
     The run log at ``run_log_path`` gets one run per attempted day:
     ``succeeded`` for a loaded day, ``failed`` with message ``no input`` for
-    a day without files. Done days' partitions are not touched. Returns one
+    a day without files. If the load raises, all attempted days are recorded
+    as ``failed`` with the error's message. Done days' partitions are not touched. Returns one
     row per window day: day, status (already_loaded, loaded or no_input) and
     n_vehicle_rows for loaded days.
     """
@@ -45,9 +46,16 @@ def resume(spark: SparkSession, raw: DataFrame, run_log_path: str, out: str,
     window = loads.days_between(first, last)
     pending = [d for d in window if d not in done]
     started = dt.datetime.now(dt.timezone.utc)
-    report = loads.load_days(spark, raw, pending, out, history)
-    finished = dt.datetime.now(dt.timezone.utc)
     next_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
+    try:
+        report = loads.load_days(spark, raw, pending, out, history)
+    except Exception as error:
+        ended = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(next_id + i, d, started, ended, "failed", str(error)[:1000])
+                               for i, d in enumerate(pending)], RUN_LOG_SCHEMA) \
+            .write.mode("append").parquet(run_log_path)
+        raise
+    finished = dt.datetime.now(dt.timezone.utc)
     runs = []
     for i, d in enumerate(pending):
         ok = d in report.loaded
@@ -76,8 +84,12 @@ def resume_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     lake.load_runs(spark, root).select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]) \
         .write.parquet(run_log)
     history = lake.stored_periods(spark, root).select(*PERIOD_COLUMNS)
-    return resume(spark, lake.event_lines(spark, root), run_log, work_dir(spark, "lake"),
-                  FEED_FIRST_DAY, FEED_LAST_DAY, history)
+    raw, out = lake.event_lines(spark, root), work_dir(spark, "lake")
+    # The lake as the finished runs left it: pending days also match periods from their files.
+    done = done_days(spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log))
+    loads.load_days(spark, raw, [d for d in loads.days_between(FEED_FIRST_DAY, FEED_LAST_DAY) if d in done],
+                    out, history)
+    return resume(spark, raw, run_log, out, FEED_FIRST_DAY, FEED_LAST_DAY, history)
 
 
 # ---------------------------------------------------------------- incremental

@@ -141,3 +141,20 @@ def test_cli_runs_a_day_end_to_end():
                            capture_output=True, timeout=300,
                            cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert again.returncode != 0
+
+
+def test_a_load_that_raises_is_recorded_as_failed(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from fleetlake.plans import loads, runs
+
+    log = str(tmp_path / "log")
+    spark.createDataFrame([], runs.RUN_LOG_SCHEMA).write.parquet(log)
+
+    def stop(*_):
+        raise ValueError("disk full")
+    monkeypatch.setattr(loads, "load_days", stop)
+    with pytest.raises(ValueError, match="disk full"):
+        runs.resume(spark, None, log, str(tmp_path / "lake"), dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+    found = spark.read.parquet(log).select("day", "status", "message").collect()
+    assert sorted(map(tuple, found)) == [(dt.date(2024, 3, d), "failed", "disk full") for d in (1, 2)]
