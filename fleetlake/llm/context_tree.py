@@ -1,11 +1,13 @@
-"""Code length of texts under a context-tree-weighting model of bytes.
+"""Probability of texts under a context-tree-weighting model of bytes.
 
 Every byte is eight binary decisions. For each decision and each context of
-zero, one or two preceding bytes, a Krichevsky-Trofimov estimate is kept, and
-the estimates of all depths are mixed by the weights that context-tree
-weighting gives them on the training texts. The tree's size is bounded by its
-depth: 2^16 contexts of 2^8 bytes, so the finished table (64 MB) can be sent
-to every task, whatever the corpus.
+zero to five preceding bytes, a Krichevsky-Trofimov estimate is kept, and
+context-tree weighting mixes the estimates of all depths. A context ends where
+its word begins, at a mark that names the text's language; so a word costs the
+same wherever it stands in texts of one language, and only distinct words are
+taken through the tree. The tree grows with the corpus. It is spread over the
+tasks by the two last bytes of its contexts, and only its two top levels, at
+most 2^16 contexts of 2^8 bytes, are gathered in one place.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +24,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.pu_classifier import held_out
-from fleetlake.llm.text import documents, measured, stored
+from fleetlake.llm.text import COMMON_WORDS, documents, free_name, stored
 
-FREQUENT = 50_000  # words that make up at least 1/FREQUENT of all tokens; there can't be more of them
-_START, _END = b"\n\n", b"\xff"  # what stands before a text, and the byte that ends it (never part of UTF-8)
+DEPTH = 5  # bytes of the longest context
+TOP = 2  # bytes of context that decide which task holds a subtree
+FREQUENT = 200_000  # what makes up 1/FREQUENT of all uses is looked up in the tasks; there can't be more such keys
+END = b"\xff"  # the word that ends a text; never part of UTF-8
+LANGUAGES = [frozenset(), *COMMON_WORDS.values()]  # the first is for texts without any of these words
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return text.lower().split()
+def tokens(text: bytes) -> list[bytes]:
+    """Words of a text, with ASCII capitals lowered, and its end."""
+    return [*text.lower().split(), END]
 
 
-def _coded(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """(context, byte) numbers of all texts one after the other, and where each text begins."""
-    parts = [_START + b" ".join(words) + _END for words in texts]
-    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint32)
-    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    starts = np.cumsum(lengths) - lengths
-    inside = np.ones(len(codes), bool)
-    for back in (1, 2):  # contexts that reach over the end of a text
-        inside[starts[1:] - back] = False
-    return codes[inside], starts - 2 * np.arange(len(parts))
+def language(times: Counter) -> int:
+    """Number of the language whose frequent words a text holds most of."""
+    found = [sum(times[w] for w in words if w in times) for words in LANGUAGES]
+    return found.index(max(found))
+
+
+def word_hashes(words: list[bytes] | Counter) -> np.ndarray:
+    """64-bit hashes of words, as Spark's signed longs."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def byte_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of ``words`` but the first (the language mark): its code, and the number of its word.
+
+    A code is the DEPTH bytes before, the last one first, and then the byte.
+    """
+    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    own = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    codes = data.copy()
+    for back in range(1, DEPTH + 1):
+        before = np.zeros_like(data)
+        before[back:] = data[:-back]
+        codes |= np.where(place < back, 0, before) << 8 * (DEPTH + 1 - back)
+    return codes[place > 0], own[place > 0]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -51,122 +73,252 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) - low
 
 
-def _decisions(counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often bit ``level`` was 0 and 1 after each prefix of bits, from byte counts on the last axis."""
-    bits = counts.reshape(*counts.shape[:-1], 1 << level, 2, 128 >> level).sum(-1)
-    return bits[..., 0], bits[..., 1]
+@dataclass
+class _Nodes:
+    """One decision in all contexts of one depth, sorted by ``key``: the bits decided before, then the context."""
+
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None = None  # log probability of the same decisions in longer contexts
+
+    def __post_init__(self) -> None:
+        z, o = self.zeros, self.ones
+        own = _log_gamma(z + 0.5) + _log_gamma(o + 0.5) - math.log(math.pi) - _log_gamma(z + o + 1.0)
+        self.seen, self.one = z + o > 0, (o + 0.5) / (z + o + 1)
+        if self.below is None:
+            self.whole = own
+        else:
+            self.whole = np.logaddexp(own, self.below) - math.log(2)
+            self.weight = np.exp(own - math.log(2) - self.whole)
+
+    def shorter(self) -> tuple[_Nodes, np.ndarray]:
+        """The same decision in contexts one byte shorter, and where each of these nodes has gone."""
+        first, up = _runs(self.key >> 8)
+        sums = (np.add.reduceat(x, first) for x in (self.zeros, self.ones, self.whole))
+        return _Nodes(self.key[first] >> 8, *sums), up
+
+    def mixed(self, up: np.ndarray, deeper: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Probability of a one in longer contexts mixed with that here, which stands alone where they were never seen."""
+        here, weight = self.one[up], self.weight[up]
+        return np.where(seen, weight * here + (1 - weight) * deeper, here)
 
 
-def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability of a sequence with these counts under the Krichevsky-Trofimov estimator."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1.0)
+def _runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal keys begin, and the number of each key's run."""
+    new = np.append(True, key[1:] != key[:-1])
+    return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def byte_costs(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each two-byte context, [older, last, next], from their counts.
+def _decision(codes: np.ndarray, counts: np.ndarray, level: int, depth: int) -> tuple[_Nodes, np.ndarray, np.ndarray, np.ndarray]:
+    """Bit ``level`` of the codes' last bytes: its nodes at full depth; the codes' order, their nodes and bits in it."""
+    last = codes & 255
+    key = (last >> 8 - level) << 8 * depth | codes >> 8
+    order = np.argsort(key, kind="stable")
+    key, ones = key[order], (last[order] >> 7 - level) & 1
+    first, group = _runs(key)
+    n = counts[order].astype(np.float64)
+    return _Nodes(key[first], np.add.reduceat(n * (1 - ones), first), np.add.reduceat(n * ones, first)), order, group, ones
 
-    A decision never seen in a context is predicted from the shorter one.
+
+def top_levels(codes: np.ndarray, counts: np.ndarray) -> list[tuple[_Nodes, _Nodes, np.ndarray]]:
+    """For each bit, the nodes of one-byte contexts and of the empty one, from codes with TOP bytes of context.
+
+    They are weighted against the plain estimates of two-byte contexts.
+    """
+    levels = []
+    for level in range(8 if len(codes) else 0):
+        one_byte, _ = _decision(codes, counts, level, TOP)[0].shorter()
+        levels.append((one_byte, *one_byte.shorter()))
+    return levels
+
+
+def byte_costs(codes: np.ndarray, counts: np.ndarray, top: list[tuple[_Nodes, _Nodes, np.ndarray]]) -> np.ndarray:
+    """log10 probability of each code's byte in its context.
+
+    ``codes`` are distinct and hold whole subtrees: all codes whose contexts
+    end in the same TOP bytes. ``counts`` may be zero.
     """
-    result = np.zeros((256, 256, 256), np.float32)
-    order1, order0 = counts.sum(0, dtype=np.float64), counts.sum((0, 1), dtype=np.float64)
-    for level in range(8):
-        z0, o0 = _decisions(order0, level)
-        z1, o1 = _decisions(order1, level)
-        below = np.stack([_kt(*_decisions(counts[:, last].astype(np.float64), level)).sum(0) for last in range(256)])
-        kt1 = _kt(z1, o1)
-        whole1 = np.logaddexp(kt1, below) - math.log(2)
-        weight1 = np.exp(kt1 - math.log(2) - whole1)
-        kt0 = _kt(z0, o0)
-        weight0 = np.exp(kt0 - np.logaddexp(kt0, whole1.sum(0)))
-        one0, one1 = (o0 + 0.5) / (z0 + o0 + 1), (o1 + 0.5) / (z1 + o1 + 1)
-        for last in range(256):
-            z2, o2 = _decisions(counts[:, last].astype(np.float64), level)
-            one2 = np.where(z2 + o2 > 0, (o2 + 0.5) / (z2 + o2 + 1), one1[last])
-            mixed = weight1[last] * one1[last] + (1 - weight1[last]) * one2
-            mixed = np.where(z1[last] + o1[last] > 0, mixed, one0)
-            one = weight0 * one0 + (1 - weight0) * mixed
-            costs = np.log10(np.stack([1 - one, one], -1))
-            result[:, last] += np.repeat(costs.reshape(256, -1), 128 >> level, axis=1).astype(np.float32)
+    result = np.zeros(len(codes))
+    for level, (one_byte, empty, above) in enumerate(top if len(codes) else []):
+        nodes, order, group, ones = _decision(codes, counts, level, DEPTH)
+        probability, seen, at = nodes.one, nodes.seen, np.arange(len(nodes.key))
+        for _ in range(DEPTH - TOP):
+            nodes, up = nodes.shorter()
+            at = up[at]
+            probability, seen = nodes.mixed(at, probability, seen), nodes.seen[at]
+        at = np.searchsorted(one_byte.key, nodes.key >> 8)[at]
+        probability = one_byte.mixed(at, probability, seen)
+        probability = empty.mixed(above[at], probability, one_byte.seen[at])[group]
+        result[order] += np.log10(np.where(ones == 1, probability, 1 - probability))
     return result
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """``byte_costs`` learned from all texts of ``docs``."""
+def word_counts(docs: DataFrame, training: str) -> DataFrame:
+    """(word, n): each word of ``docs`` after its language mark, and its number in texts whose ``training`` is true."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 24, np.int64)
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
-            if texts:
-                codes, times = np.unique(_coded([_tokens(t) for t in texts])[0], return_counts=True)
-                total[codes] += times
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["code", "n"])
+            totals = [Counter() for _ in LANGUAGES]
+            for text, counts in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), strict=True):
+                times = Counter(tokens(text.as_py() or b""))
+                totals[language(times)].update(times if counts else dict.fromkeys(times, 0))
+            for number, total in enumerate(totals):
+                mark = bytes([number + 1])
+                yield pa.RecordBatch.from_arrays([pa.array([mark + word for word in total], pa.binary()),
+                                                  pa.array([*total.values()], pa.int64())], names=["word", "n"])
+    return (docs.select("text", training).mapInArrow(count, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
-    found = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << 24, np.int64)
-    counts[found["code"].to_numpy()] = found["n"].to_numpy()
-    return byte_costs(counts.reshape(256, 256, 256))
 
+def _marked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``byte_codes`` of a batch of ``word_counts``, with the space that ends each word."""
+    return byte_codes([word + b" " for word in batch.column(0).to_pylist()])
 
-def log_probability(costs: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
-    """log10 probability of each text, given as words, its end included."""
-    codes, starts = _coded(texts)
-    return np.add.reduceat(costs.reshape(-1)[codes].astype(np.float64), starts)
 
+def train(words: DataFrame) -> DataFrame:
+    """(code, uses, cost) for all byte codes in ``words``: in how many words, and ``byte_costs``.
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): 64-bit hash and number of all words of ``docs``; the end of a text counts as the word 0."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A task holds its shuffle partition of distinct codes.
+    """
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
-            total: Counter = Counter()
-            for text in texts:
-                total.update(_tokens(text))
-            words = np.fromiter(map(xxhash.xxh64_intdigest, total), np.uint64, len(total)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(words, 0)), pa.array([*total.values(), len(texts)], pa.int64())],
-                                             names=["word", "n"])
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            codes, own = _marked(batch)
+            found, at = np.unique(codes, return_inverse=True)
+            n = np.bincount(at, batch.column(1).to_numpy()[own], len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(np.bincount(at, minlength=len(found)))],
+                                             names=["code", "n", "uses"])
 
+    codes = stored(words.mapInArrow(collect, "code long, n long, uses long").groupBy("code")
+                   .agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "byte-codes")
+    end = F.shiftright("code", 8 * (DEPTH + 1 - TOP))
+    short = codes.groupBy((F.shiftleft(end, 8).bitwiseOR(F.col("code").bitwiseAND(255))).alias("code")).agg(F.sum("n")).toArrow()
+    sent = words.sparkSession.sparkContext.broadcast(top_levels(*(column.to_numpy() for column in short.columns)))
 
-def text_scores(spark: SparkSession, root: str) -> DataFrame:
-    """log10 probability of every document under the model, beside that under single-word frequencies.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if parts:
+            table = pa.Table.from_batches(parts)
+            costs = byte_costs(table["code"].to_numpy(), table["n"].to_numpy(), sent.value)
+            yield from table.select(["code", "uses"]).append_column("cost", pa.array(costs)).combine_chunks().to_batches()
+
+    return codes.repartition(end).mapInArrow(weigh, "code long, uses long, cost double")
 
-    Both learn from four fifths of the ids. Frequent words are looked up in
-    the tasks; only the others, none of which is common, go through a join.
+
+def _frequent(table: DataFrame, key: str, uses: str) -> dict[str, np.ndarray]:
+    """The columns of the at most FREQUENT rows that have 1/FREQUENT of all ``uses`` each, sorted by ``key``."""
+    total = table.agg(F.coalesce(F.sum(uses), F.lit(0))).first()[0]
+    found = table.where((F.col(uses) > 0) & (F.col(uses) * FREQUENT >= total)).toArrow().sort_by(key)
+    return {name: found[name].to_numpy() for name in found.column_names}
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``keys``, and the places of those that are."""
+    at = np.searchsorted(keys, wanted)
+    known = np.append(keys, 0)[at] == wanted
+    known &= at < len(keys)
+    return known, at[known]
+
+
+def lexicon(words: DataFrame) -> DataFrame:
+    """(word, n, cost_0, cost_1, ...): hash and number of each word, and its log10 probability by language.
+
+    Costs of frequent codes are added up in the tasks; the others, none of
+    which is common, go through a join.
+    """
+    costs = stored(train(words), "byte-costs")
+    sent = words.sparkSession.sparkContext.broadcast(_frequent(costs, "code", "uses"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = sent.value
+        for batch in batches:
+            marked = batch.column(0).to_pylist()
+            codes, own = _marked(batch)
+            known, at = _places(often["code"], codes)
+            sums = np.bincount(own[known], often["cost"][at], len(marked))
+            kinds, hashes = np.array([w[0] - 1 for w in marked], np.int64), word_hashes([w[1:] for w in marked])
+            rare = own[~known]
+            # A word's own row has a code that no byte has, and another one for each word.
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(hashes, hashes[rare])), pa.array(np.append(kinds, kinds[rare])),
+                pa.array(np.append(hashes | np.int64(-2 ** 63), codes[~known])),
+                pa.array(np.append(batch.column(1).to_numpy(), np.zeros(len(rare), np.int64))),
+                pa.array(np.append(sums, np.zeros(len(rare))))], names=["word", "kind", "code", "n", "known"])
+
+    parts = words.mapInArrow(add, "word long, kind long, code long, n long, known double")
+    cost = F.col("known") + F.coalesce("cost", F.lit(0.0))
+    return parts.join(costs.select("code", "cost"), "code", "left").groupBy("word").agg(
+        F.sum("n").alias("n"), *(F.coalesce(F.sum(F.when(F.col("kind") == i, cost)), F.lit(0.0)).alias(f"cost_{i}")
+                                 for i in range(len(LANGUAGES))))
+
+
+def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id",), name: str = "scores") -> DataFrame:
+    """The ``keep`` columns of ``docs`` and a struct ``name``, learned from rows whose column ``training`` is true.
+
+    ``score`` is the text's log10 probability, the choice of its language
+    included; ``base`` is that under single-word frequencies. ``n_tokens`` and
+    ``n_known`` count its words and end, and those seen in training;
+    ``train_tokens`` counts all of training. Null texts are empty ones, each
+    row is scored on its own, and without training rows all words are unknown.
     """
-    docs = documents(spark, root).select("doc_id", "text")
-    training = docs.where(~held_out(1))
-    counts = stored(word_counts(training).where("n > 0"), "word-counts")
-    n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = {r.word: r.n for r in counts.where(F.col("n") * FREQUENT >= n_all).collect()}
-    sent = spark.sparkContext.broadcast((train(training), often))
+    words = stored(word_counts(docs, training), "word-counts")
+    counts = stored(lexicon(words), "lexicon")
+    n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     share = n_all + 0.5 * (n_words + 1)
+    sent = docs.sparkSession.sparkContext.broadcast(_frequent(counts, "word", "n"))
+    row = free_name(docs, "row")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = sent.value
+        costs = np.stack([often[f"cost_{i}"] for i in range(len(LANGUAGES))])
+        base = np.log10((often["n"] + 0.5) / share)
+        for batch in batches:
+            n, kinds, found = batch.num_rows, [], []
+            for text in batch.column(0).cast(pa.binary()):
+                times = Counter(tokens(text.as_py() or b""))
+                kinds.append(language(times))
+                found.append((word_hashes(times), np.fromiter(times.values(), np.int64, len(times))))
+            if not n:
+                continue
+            keys, times = (np.concatenate(column) for column in zip(*found, strict=True))
+            own, kinds = np.repeat(np.arange(n), [len(k) for k, _ in found]), np.array(kinds, np.int64)
+            known, at = _places(often["word"], keys)
+            mine, often_times, rare = own[known], times[known], own[~known]
+            sums = [np.bincount(own, times, n), np.bincount(mine, often_times, n),
+                    np.bincount(mine, often_times * base[at], n),
+                    np.bincount(mine, often_times * costs[kinds[mine], at], n) - math.log10(len(LANGUAGES))]
+            rows = batch.column(1).to_numpy()
+            # A text's own row looks up nothing: its word is taken zero times, and is another one for each text.
+            empty = np.zeros(len(rare))
+            total = pa.StructArray.from_arrays([pa.array(np.append(s, empty)) for s in sums], ["tokens", "seen", "base", "score"],
+                                               mask=pa.array(np.arange(n + len(rare)) >= n))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(rows, rows[rare])), pa.array(np.append(kinds, kinds[rare])),
+                pa.array(np.append(word_hashes([b"%d" % r for r in rows.tolist()]), keys[~known])),
+                pa.array(np.append(np.zeros(n, np.int64), times[~known])), total], names=["row", "kind", "word", "times", "total"])
 
-    def measure(texts: list[bytes]) -> list:
-        costs, known = sent.value
-        words = [_tokens(t) for t in texts]
-        size, seen, base, rare = [], [], [], []
-        for text in words:
-            times = Counter(text)
-            keys = np.fromiter(map(xxhash.xxh64_intdigest, times), np.uint64, len(times)).view(np.int64).tolist()
-            pairs = [(0, 1), *zip(keys, times.values(), strict=True)]
-            found = [(n, known[k]) for k, n in pairs if k in known]
-            size.append(len(text) + 1)
-            seen.append(sum(n for n, _ in found))
-            base.append(sum(n * math.log10((c + 0.5) / share) for n, c in found))
-            rare.append([{"word": k, "times": n} for k, n in pairs if k not in known])
-        return [size, seen, base, log_probability(costs, words).tolist() if words else [], rare]
-
-    scored = stored(measured(docs.withColumn("row", F.monotonically_increasing_id()), "x",
-                             "n_tokens long, seen long, base double, score double, "
-                             "rare array<struct<word: long, times: long>>", measure, ("doc_id", "row")), "text-scores")
-    rare = scored.select("row", F.explode("x.rare").alias("at")).select("row", "at.word", "at.times")
-    n = F.coalesce("n", F.lit(0))
-    looked_up = (rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_seen"),
-        F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(share))).alias("more_base")))
-    return scored.join(looked_up, "row", "left").select(
-        "doc_id", held_out(1).alias("held_out"), "x.n_tokens",
-        (F.col("x.seen") + F.coalesce("more_seen", F.lit(0))).cast("long").alias("n_known"),
+    # Where rows have come from the same files, they have the same numbers.
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    parts = numbered.select("text", row).mapInArrow(
+        look_up, "row long, kind long, word long, times long, total struct<tokens: double, seen: double, base: double, score: double>")
+    n, times = F.coalesce("n", F.lit(0)), F.col("times")
+    cost = F.coalesce(*(F.when(F.col("kind") == i, F.col(f"cost_{i}")) for i in range(len(LANGUAGES))), F.lit(0.0))
+
+    def summed(field: str, looked_up=F.lit(0.0)):
+        return F.sum(F.coalesce(f"total.{field}", F.lit(0.0)) + looked_up)
+
+    scores = parts.join(counts, "word", "left").groupBy(F.col("row").alias("_row")).agg(F.struct(
+        summed("tokens").cast("long").alias("n_tokens"),
+        summed("seen", F.when(n > 0, times).otherwise(0)).cast("long").alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("x.base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "x.score")
+        summed("base", times * F.log10((n + 0.5) / F.lit(share))).alias("base"),
+        summed("score", times * cost).alias("score")).alias("_scores"))
+    return numbered.select(*(f"`{c}`" for c in keep), row).join(scores, F.col(row) == F.col("_row")).select(
+        *(f"`{c}`" for c in keep), F.col("_scores").alias(name))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, beside that under single-word frequencies; both learn from four fifths of the ids."""
+    docs = documents(spark, root).select("doc_id", "text", (~held_out(1)).alias("training"))
+    return add_scores(docs, "training", ("doc_id", "training")).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "scores.n_tokens", "scores.n_known", "scores.train_tokens",
+        F.col("scores.base").alias("base_score"), "scores.score")

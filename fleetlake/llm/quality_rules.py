@@ -19,17 +19,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import documents, free_name, measured, stored
+from fleetlake.llm.text import COMMON_WORDS, documents, free_name, measured, stored
 
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, n_letters long, n_capitals long, n_common long, n_distinct long")
 
-# Frequent function words of the corpus's languages (English, French, Spanish, German).
-COMMON_WORDS = frozenset(w.encode() for w in (
-    "the of and to in is that for it with as was on by this are be from at an "
-    "le la les de des et un une du en que qui dans pour par pas sur est au "
-    "el los las y del se por con para como su lo al es no más "
-    "der die das und den von zu mit sich auf ist ein eine im dem nicht für auch").split())
+_COMMON = frozenset().union(*COMMON_WORDS.values())
 
 # rule: (condition of a good vote, condition of a bad vote), over the counts
 RULES = {
@@ -66,7 +61,7 @@ def _count(texts: list[bytes]) -> list[list[int]]:
             repeated = inside.count(1)
         rows.append((len(words), len(text.translate(None, _NOT_COUNTED)), size - len(text.translate(None, _SYMBOLS)),
                      len(lines) - len(set(lines)), repeated, len(lines), size - len(text.translate(None, _LETTERS)),
-                     size - len(text.translate(None, _CAPITALS)), sum(map(COMMON_WORDS.__contains__, words)),
+                     size - len(text.translate(None, _CAPITALS)), sum(map(_COMMON.__contains__, words)),
                      len(set(words))))
     return [list(column) for column in zip(*rows, strict=True)] or [[]] * 10
 

@@ -16,6 +16,14 @@ from fleetlake.sources.lake import read_table
 # is what bytes.split() gives on UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Frequent function words, by language.
+COMMON_WORDS = {language: frozenset(word.encode() for word in words.split()) for language, words in {
+    "en": "the of and to in is that for it with as was on by this are be from at an",
+    "fr": "le la les de des et un une du en que qui dans pour par pas sur est au",
+    "es": "el los las y del se por con para como su lo al es no más",
+    "de": "der die das und den von zu mit sich auf ist ein eine im dem nicht für auch",
+}.items()}
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, and what else it holds."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlake.llm import (bpe, chat_format, context_tree, decontamination, line_dedup, pu_classifier, quality_rules,
@@ -100,12 +102,32 @@ def test_surrogates_keep_form_and_identity(spark):
 
 
 def test_byte_probabilities_sum_to_one():
-    counts = np.zeros((256, 256, 256), np.int64)
-    counts[97, 98, 99] = 50
-    counts[98, 98, 97] = 3
-    costs = context_tree.byte_costs(counts)
-    assert np.allclose((10.0 ** costs[[97, 98, 0], 98]).sum(-1), 1, atol=1e-4)
-    assert costs[97, 98, 99] > -0.05
+    codes = (context_tree.byte_codes([b"\1ab "])[0][1] & ~255) + np.arange(256)
+    counts = np.zeros(256, np.int64)
+    counts[[98, 99]] = 50, 3
+    short = codes >> 8 * (context_tree.DEPTH + 1 - context_tree.TOP) << 8 | codes & 255
+    costs = context_tree.byte_costs(codes, counts, context_tree.top_levels(short, counts))
+    assert np.isclose((10 ** costs).sum(), 1) and costs[98] > -0.1 > -1 > costs[99]
+
+
+def test_text_probabilities(docs, monkeypatch):
+    marked = docs.withColumn("training", F.coalesce(F.col("doc_id") < 6, F.lit(False)))
+
+    def scores() -> list:
+        found = context_tree.add_scores(marked, "training", ("counts", "text")).collect()
+        return sorted(found, key=lambda r: (r.counts or 0, r.text or ""))
+
+    rows = scores()
+    times = Counter(w for i, text, *_ in ROWS if i and i < 6 for w in context_tree.tokens((text or "").encode()))
+    share = times.total() + 0.5 * (len(times) + 1)
+    assert len(rows) == len(ROWS)
+    for row in rows:
+        words, found = context_tree.tokens((row.text or "").encode()), row.scores
+        assert (found.n_tokens, found.n_known) == (len(words), sum(w in times for w in words))
+        assert found.base == pytest.approx(sum(np.log10((times[w] + 0.5) / share) for w in words))
+        assert found.score < 0 and found.train_tokens == times.total()
+    monkeypatch.setattr(context_tree, "FREQUENT", 3)  # nearly all words and bytes then go through the joins
+    assert [r.scores.score for r in scores()] == pytest.approx([r.scores.score for r in rows])
 
 
 def test_unlabelled_texts_separate():
@@ -124,3 +146,4 @@ def test_empty_tables_stay_empty(spark):
     empty = spark.createDataFrame([], DDL)
     for operator in (quality_rules.good_documents, line_dedup.drop_repeated_lines, simhash.one_of_each_group):
         assert operator(empty).count() == 0
+    assert context_tree.add_scores(empty.withColumn("training", F.lit(True)), "training").count() == 0
