@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from fleetlake.llm.text import documents, free_name, stored
 
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}",
+    "email": r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[A-Z]{4}[0-9A-Z]{16}|(?:sk|ghp|pk)[_-][0-9A-Za-z]{20,100})(?![\p{L}\p{N}])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "woman": r"(?<=\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа)\.? )\p{Lu}\p{Ll}+",
-    "man": r"(?<=\b(?:Mr|Herr|Monsieur|Señor|Sr|г-н)\.? )\p{Lu}\p{Ll}+",
+    "woman": r"(?=\p{Lu})(?<=\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа)\.? )\p{Lu}\p{Ll}+",
+    "man": r"(?=\p{Lu})(?<=\b(?:Mr|Herr|Monsieur|Señor|Sr|г-н)\.? )\p{Lu}\p{Ll}+",
 }
-ANY = "|".join(PATTERNS.values())
+# In this order, with tests in front that turn most positions of a text away at once.
+ANY = "|".join(f"{test}(?:{'|'.join(PATTERNS[kind] for kind in kinds)})" for test, kinds in (
+    (r"(?<![\p{L}\p{N}])", ("email", "secret")), (r"(?=[\d+(])", ("address", "card", "phone")), (r"(?=\p{Lu})", ("woman", "man"))))
 _LATIN = ("ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "se", "ti", "vo", "wa", "ze")
 _CYRILLIC = ("ба", "де", "фи", "го", "ху", "ка", "ле", "ми", "но", "пу", "ра", "се", "ти", "во", "ва", "зе")
 
@@ -97,13 +99,13 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     body, row, swaps = F.col(f"`{text}`"), free_name(docs, "text_hash"), free_name(docs, "swaps")
     hashed = F.sha2(body, 256)
     women = F.regexp_extract_all(body, F.lit(PATTERNS["woman"]), F.lit(0))
-    found = stored(docs.where(body.rlike(ANY)).select(
+    found = stored(docs.select(
         hashed.alias(row), F.explode(F.array_distinct(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)))).alias("entity"),
         women.alias("women")).select(row, "entity", F.array_contains("women", F.col("entity")).alias("woman")).distinct(), "entities")
     table = surrogate_table(found.groupBy("entity").agg(F.max("woman").alias("woman")), key)
     maps = found.join(table, "entity").groupBy(row).agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias(swaps))
-    joined = docs.withColumn(row, F.when(body.rlike(ANY), hashed)).join(maps, row, "left")
+    joined = docs.withColumn(row, hashed).join(maps, row, "left")
     between, entities = F.split(body, ANY, -1), F.regexp_extract_all(body, F.lit(ANY), F.lit(0))
     pieces = F.zip_with(between, entities, lambda a, b: F.concat(a, F.coalesce(F.element_at(swaps, b), F.lit(""))))
     new = F.when(F.col(swaps).isNull(), body).otherwise(F.array_join(pieces, ""))
