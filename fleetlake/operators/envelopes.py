@@ -7,19 +7,19 @@ the vehicle id and GPS fix, or the period id and bounds.
 
 Parsing runs once per line with ``from_json`` under a declared schema. Keys
 match exactly (``Organization_Id`` is not ``organization_id``), unknown keys
-are ignored and missing keys are null. Lines that are not a single JSON
-object are recognised without a second parse in the common case: only lines
-the parser flags as corrupt are re-checked with ``json_object_keys``, to
-tell a valid object holding a value of an unexpected type from a broken line.
+are ignored and missing keys are null. Each line is parsed as the first
+element of an array that ends in a mark: it is a single JSON object exactly if
+the array comes out with two elements, an object and the mark.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.functions.times import parse_instant
-from fleetlake.schema import CORRUPT_COLUMN, ENVELOPE_TEXT, PERIOD_TAG, VEHICLE_TAG
+from fleetlake.schema import END_MARK, ENVELOPE_TEXT, PERIOD_TAG, VEHICLE_TAG
 
 NOT_OBJECT = "not_object"
 UNKNOWN_ENTITY = "unknown_entity"
@@ -28,11 +28,14 @@ _PARSED = "_env"
 _IS_OBJECT = "_is_object"
 
 
-def _is_single_object(line: Column, parsed: Column) -> Column:
-    corrupt = parsed[CORRUPT_COLUMN]
-    ends_as_object = F.rtrim(line).endswith("}")
-    return (parsed.isNotNull() & ends_as_object
-            & (corrupt.isNull() | F.json_object_keys(line).isNotNull()))
+def _parsed(line: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]')), T.ArrayType(ENVELOPE_TEXT),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _is_single_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))[END_MARK] == "1"), F.lit(False))
 
 
 def _typed_fields(parsed: Column) -> list[Column]:
@@ -60,12 +63,9 @@ def classify_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     :func:`parse_envelopes` followed by ``_is_object``.
     """
     keep = list(raw.columns) if keep is None else keep
-    parsed = F.from_json(F.col("line"), ENVELOPE_TEXT,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    staged = raw.select(*keep, *([] if "line" in keep else ["line"]), parsed.alias(_PARSED))
-    env = F.col(_PARSED)
-    return staged.select(*keep, *_typed_fields(env),
-                         _is_single_object(F.col("line"), env).alias(_IS_OBJECT))
+    staged = raw.select(*keep, _parsed(F.col("line")).alias(_PARSED))
+    return staged.select(*keep, *_typed_fields(F.get(_PARSED, F.lit(0))),
+                         _is_single_object(F.col(_PARSED)).alias(_IS_OBJECT))
 
 
 def parse_envelopes(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import file_day
@@ -173,6 +173,18 @@ def _clear_empty_days(spark: SparkSession, path: str, schema, days: Iterable[dt.
             empty.write.mode("overwrite").parquet(f"{path}/year={d.year}/month={d.month}/day={d.day}")
 
 
+def on_days(days: Iterable[dt.date]) -> Column:
+    """Whether a lake row is in the partition of one of ``days``."""
+    return F.struct(*DAY_PARTS).isin([F.struct(F.lit(d.year), F.lit(d.month), F.lit(d.day)) for d in days])
+
+
+def days_matched(spark: SparkSession, out: str, periods: DataFrame) -> set[dt.date]:
+    """The lake's file days with vehicle rows in one of ``periods``: one small row per day reaches the driver."""
+    vehicles = read_lake_table(spark, out, "vehicle").select(*VEHICLE_COLUMNS, *DAY_PARTS)
+    matched = intervals.join_interval(vehicles, periods, extra=list(DAY_PARTS))
+    return {dt.date(r.year, r.month, r.day) for r in matched.select(*DAY_PARTS).distinct().collect()}
+
+
 def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out: str,
               history: DataFrame | None = None) -> LoadReport:
     """Load the given file days into the date-partitioned lake tables under ``out``.
@@ -206,8 +218,7 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
         envelopes.unpersist()
 
     vehicles = read_lake_table(spark, out, "vehicle")
-    vehicles = vehicles.where(F.struct(*DAY_PARTS).isin(
-        [F.struct(F.lit(d.year), F.lit(d.month), F.lit(d.day)) for d in loaded]))
+    vehicles = vehicles.where(on_days(loaded))
     periods = read_lake_table(spark, out, "operating_period").select(*PERIOD_COLUMNS)
     if history is not None:
         periods = periods.unionByName(history.select(*PERIOD_COLUMNS))

@@ -113,15 +113,21 @@ def new_files(manifest: DataFrame, since: dt.datetime | None) -> DataFrame:
     return latest if since is None else latest.where(F.col("landed_at") > F.lit(since))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked of the file system that Spark would read it from."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def incremental_load(spark: SparkSession, raw: DataFrame, manifest: DataFrame, out: str,
-                     checkpoint_path: str, history: DataFrame | None = None,
-                     lateness_days: int = 3) -> DataFrame:
+                     checkpoint_path: str, history: DataFrame | None = None) -> DataFrame:
     """Load the files that landed after the stored checkpoint into their days' partitions.
 
     The days of new files are reloaded from all of their files, which
-    replaces the earlier rows of re-uploaded files and keeps the rest. Days
-    whose joined rows a new period event can change (the days it spans,
-    plus the lateness allowance for late vehicle files) are rebuilt too.
+    replaces the earlier rows of re-uploaded files and keeps the rest. Other
+    days are reloaded too if the lake has vehicle rows of theirs in a period
+    of the new files, or in one that a re-upload may have dropped, however
+    far apart the files are.
     The checkpoint then advances to the largest landed_at loaded, so a rerun
     loads nothing. Returns one row per new file that has lines.
     """
@@ -145,14 +151,11 @@ def incremental_load(spark: SparkSession, raw: DataFrame, manifest: DataFrame, o
     stats = spark.read.parquet(stats_path)
 
     file_days = {r.file_day for r in stats.select("file_day").distinct().collect() if r.file_day}
-    span = env.period_rows(parsed).where(F.col("start").isNotNull() & F.col("finish").isNotNull()
-                                         & (F.col("start") <= F.col("finish")))
-    bounds = span.agg(F.min(F.to_date("start")), F.max(F.to_date("finish"))).first()
     touched = set(file_days)
-    if bounds[0] is not None:
-        lo, hi = bounds[0], bounds[1] + dt.timedelta(days=lateness_days)
-        existing = loads.days_with_files(raw, loads.days_between(lo, hi))
-        touched |= existing
+    if file_days and _exists(spark, f"{out}/vehicle") and _exists(spark, f"{out}/operating_period"):
+        before = loads.read_lake_table(spark, out, "operating_period").where(loads.on_days(file_days))
+        changed = env.period_rows(parsed).unionByName(before.select(*PERIOD_COLUMNS))
+        touched |= loads.days_matched(spark, out, changed)
     loads.load_days(spark, raw, touched, out, history)
     top = stats.agg(F.max("landed_at")).first()[0]
     if top is not None:

@@ -18,14 +18,15 @@ DATA_TEXT = T.StructType([
     T.StructField("start", T.StringType()),
     T.StructField("finish", T.StringType()),
 ])
-CORRUPT_COLUMN = "_corrupt_line"
+# A field that only the element appended to each line has; see the parser.
+END_MARK = "~end"
 ENVELOPE_TEXT = T.StructType([
     T.StructField("event", T.StringType()),
     T.StructField("on", T.StringType()),
     T.StructField("at", T.StringType()),
     T.StructField("organization_id", T.StringType()),
     T.StructField("data", DATA_TEXT),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
+    T.StructField(END_MARK, T.StringType()),
 ])
 
 # Top-level keys of the envelope; anything else is schema drift.

@@ -30,6 +30,15 @@ def test_three_event_sample_counts_and_columns(spark):
     assert parsed.schema == ENVELOPE
 
 
+def test_line_ends_and_near_json(spark):
+    # Odd lines made up for this test: white space at the end is allowed, anything else beside one object is not.
+    good = ['{"on":"vehicle"}\r', '{"on":"vehicle"}\t', '{"on":"vehicle","data":[1]}']
+    bad = ['{"on":"vehicle"}{"on":"vehicle"}', '{"on":"vehicle"},{"on":"vehicle"}', '{"on":"vehicle"} junk}',
+           "{'on':'vehicle'}", '{"on":"vehicle","data":{"id":NaN}}', '{"on":"vehicle"}]', None]
+    parsed = env.parse_envelopes(raw_frame(spark, good + bad))
+    assert sorted((r.line_no, r.on) for r in parsed.collect()) == [(i, "vehicle") for i in (1, 2, 3)]
+
+
 def test_only_single_objects_give_rows(spark):
     # Deliberately broken lines, made up for this test.
     bad = ["", "null", "[]", '[{"on":"vehicle"}]', '{"on":"vehicle"', "\x00\x00\x00",

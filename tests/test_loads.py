@@ -9,6 +9,7 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake import cli
 from fleetlake.plans import loads, runs
@@ -111,6 +112,24 @@ def test_incremental_load_advances_its_checkpoint(spark):
     assert runs.incremental_load(spark, raw, manifest, out, ckpt).count() == 0
 
 
+def test_incremental_load_equals_a_full_one(spark):
+    root = tempfile.mkdtemp()
+    # The vehicle rows of one hour come in files dated before, at and long after it; their period comes last.
+    files = [("2024-02-28-00-000.json", 1), ("2024-03-01-00-000.json", 2), ("2024-03-13-00-000.json", 14), ("2024-03-02-00-000.json", 20)]
+    lines = [(name, vehicle_line("org-a", f"v{day}", f"2024-03-01T10:00:{day:02}Z", 1.0, 2.0)) for name, day in files[:3]]
+    lines.append((files[3][0], period_line("org-a", "op-1", "2024-03-01T09:00:00Z", "2024-03-01T11:00:00Z")))
+    raw = raw_frame(spark, lines)
+    manifest = spark.createDataFrame([(name, dt.datetime(2024, 3, day), 1, name) for name, day in files],
+                                     "source_file string, landed_at timestamp, size_bytes bigint, etag string")
+    ckpt, out, full = (os.path.join(root, name) for name in ("ckpt", "lake", "full"))
+    for landed in (3, 15, 21):
+        arrived = manifest.where(F.col("landed_at") < F.lit(dt.datetime(2024, 3, landed)))
+        runs.incremental_load(spark, raw.join(arrived.select("source_file"), "source_file"), arrived, out, ckpt)
+    loads.backfill(spark, raw, dt.date(2024, 2, 28), dt.date(2024, 3, 13), full)
+    joined, expected = (sorted(loads.joined_with_days(spark, path).collect(), key=str) for path in (out, full))
+    assert joined == expected and len(joined) == 3
+
+
 def test_cli_rejects_bad_days_before_reading():
     assert cli.main(["--input", "x", "--output", "y"]) != 0
     assert cli.main(["--day", "2024-3-5", "--input", "x", "--output", "y"]) != 0
