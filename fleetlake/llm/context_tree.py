@@ -1,21 +1,24 @@
-"""Probability of texts under a context-tree-weighting model of bytes.
+"""Code length of texts under a context-tree-weighting model of bytes.
 
 Every byte is eight binary decisions. For each decision and each context of
 zero to five preceding bytes, a Krichevsky-Trofimov estimate is kept, and
-context-tree weighting mixes the estimates of all depths. A context ends where
-its word begins, at a mark that names the text's language; so a word costs the
-same wherever it stands in texts of one language, and only distinct words are
-taken through the tree. The tree grows with the corpus. It is spread over the
-tasks by the two last bytes of its contexts, and only its two top levels, at
-most 2^16 contexts of 2^8 bytes, are gathered in one place.
+context-tree weighting mixes the estimates of all depths. Contexts are taken
+from the running text, over the ends of words. The tree grows with the corpus.
+It is spread over the tasks by the two last bytes of its contexts, and only its
+two top levels, at most 2^16 contexts of 2^8 bytes, are gathered in one place.
+
+Texts are taken in chunks. A chunk sends each of its distinct keys (contexts
+with their byte, and words) once to the bucket that holds it, and gets one
+value back for each, in the same order.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.pu_classifier import held_out
-from fleetlake.llm.text import COMMON_WORDS, documents, free_name, stored
+from fleetlake.llm.text import documents, free_name, stored
 
 DEPTH = 5  # bytes of the longest context
-TOP = 2  # bytes of context that decide which task holds a subtree
-FREQUENT = 200_000  # what makes up 1/FREQUENT of all uses is looked up in the tasks; there can't be more such keys
+TOP = 2  # bytes of context that decide which bucket holds a subtree
+CHUNK_BYTES = 8_000_000  # a chunk ends with the text that reaches this size,
+CHUNK_TEXTS = 1 << 16  # or with this many texts, whose numbers then fit beside a code in 64 bits
+WEIGHED_AT_ONCE = 1_000_000  # codes, unless one bucket has more
+WORDS = 1 << 8 * TOP  # the first of the 256 buckets of words; those before it hold byte codes
 END = b"\xff"  # the word that ends a text; never part of UTF-8
-LANGUAGES = [frozenset(), *COMMON_WORDS.values()]  # the first is for texts without any of these words
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -38,32 +43,32 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def language(times: Counter) -> int:
-    """Number of the language whose frequent words a text holds most of."""
-    found = [sum(times[w] for w in words if w in times) for words in LANGUAGES]
-    return found.index(max(found))
-
-
-def word_hashes(words: list[bytes] | Counter) -> np.ndarray:
-    """64-bit hashes of words, as Spark's signed longs."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-
-
-def byte_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of ``words`` but the first (the language mark): its code, and the number of its word.
+def byte_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all bytes of ``texts``, sorted, and the number of each one's text.
 
     A code is the DEPTH bytes before, the last one first, and then the byte.
+    Zeros stand before a text.
     """
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    gap = bytes(DEPTH)
+    data = np.frombuffer(gap + gap.join(texts) + bytes(7 - DEPTH), np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    n = len(data) - 7
+    # Eight bytes read as a little-endian number have the last one in front; the shift drops those after the context.
+    packed = np.ndarray(n, "<u8", data, strides=(1,)) << np.uint64(8 * (8 - DEPTH))
+    packed |= data[DEPTH:DEPTH + n].astype(np.uint64) << np.uint64(16)
+    packed |= np.repeat(np.arange(len(texts), dtype=np.uint64), lengths + DEPTH)[:n]
+    packed = packed[np.repeat(np.tile([True, False], len(texts)), np.stack([lengths, np.full_like(lengths, DEPTH)], 1).ravel())[:n]]
+    packed.sort()
+    return (packed >> np.uint64(16)).view(np.int64), packed.astype(np.uint16)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts``, sorted, and the number of each one's text."""
+    words = [text.split() for text in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    own = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    codes = data.copy()
-    for back in range(1, DEPTH + 1):
-        before = np.zeros_like(data)
-        before[back:] = data[:-back]
-        codes |= np.where(place < back, 0, before) << 8 * (DEPTH + 1 - back)
-    return codes[place > 0], own[place > 0]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, lengths.sum())
+    order = np.argsort(hashes)
+    return hashes[order], np.repeat(np.arange(len(words)), lengths)[order]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -154,171 +159,241 @@ def byte_costs(codes: np.ndarray, counts: np.ndarray, top: list[tuple[_Nodes, _N
     return result
 
 
-def word_counts(docs: DataFrame, training: str) -> DataFrame:
-    """(word, n): each word of ``docs`` after its language mark, and its number in texts whose ``training`` is true."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = [Counter() for _ in LANGUAGES]
-            for text, counts in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), strict=True):
-                times = Counter(tokens(text.as_py() or b""))
-                totals[language(times)].update(times if counts else dict.fromkeys(times, 0))
-            for number, total in enumerate(totals):
-                mark = bytes([number + 1])
-                yield pa.RecordBatch.from_arrays([pa.array([mark + word for word in total], pa.binary()),
-                                                  pa.array([*total.values()], pa.int64())], names=["word", "n"])
-    return (docs.select("text", training).mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+def _starts(key: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    return np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
 
 
-def _marked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """``byte_codes`` of a batch of ``word_counts``, with the space that ends each word."""
-    return byte_codes([word + b" " for word in batch.column(0).to_pylist()])
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(np.ascontiguousarray(values), 1)
 
 
-def train(words: DataFrame) -> DataFrame:
-    """(code, uses, cost) for all byte codes in ``words``: in how many words, and ``byte_costs``.
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind)
 
-    A task holds its shuffle partition of distinct codes.
-    """
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, own = _marked(batch)
-            found, at = np.unique(codes, return_inverse=True)
-            n = np.bincount(at, batch.column(1).to_numpy()[own], len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(np.bincount(at, minlength=len(found)))],
-                                             names=["code", "n", "uses"])
-
-    codes = stored(words.mapInArrow(collect, "code long, n long, uses long").groupBy("code")
-                   .agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "byte-codes")
-    end = F.shiftright("code", 8 * (DEPTH + 1 - TOP))
-    short = codes.groupBy((F.shiftleft(end, 8).bitwiseOR(F.col("code").bitwiseAND(255))).alias("code")).agg(F.sum("n")).toArrow()
-    sent = words.sparkSession.sparkContext.broadcast(top_levels(*(column.to_numpy() for column in short.columns)))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if parts:
-            table = pa.Table.from_batches(parts)
-            costs = byte_costs(table["code"].to_numpy(), table["n"].to_numpy(), sent.value)
-            yield from table.select(["code", "uses"]).append_column("cost", pa.array(costs)).combine_chunks().to_batches()
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as the steps between them."""
+    return _packed(np.diff(keys, prepend=keys.dtype.type(0)))
 
-    return codes.repartition(end).mapInArrow(weigh, "code long, uses long, cost double")
 
+def _unpacked_keys(data: bytes, bucket: int) -> np.ndarray:
+    kind = _key_type(bucket)
+    return np.cumsum(_unpacked(data, kind), dtype=kind)
 
-def _frequent(table: DataFrame, key: str, uses: str) -> dict[str, np.ndarray]:
-    """The columns of the at most FREQUENT rows that have 1/FREQUENT of all ``uses`` each, sorted by ``key``."""
-    total = table.agg(F.coalesce(F.sum(uses), F.lit(0))).first()[0]
-    found = table.where((F.col(uses) > 0) & (F.col(uses) * FREQUENT >= total)).toArrow().sort_by(key)
-    return {name: found[name].to_numpy() for name in found.column_names}
 
+def _key_type(bucket: int) -> str:
+    """Byte codes leave out the bytes that their bucket stands for."""
+    return "<u4" if bucket < WORDS else "<u8"
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are in the sorted ``keys``, and the places of those that are."""
-    at = np.searchsorted(keys, wanted)
-    known = np.append(keys, 0)[at] == wanted
-    known &= at < len(keys)
-    return known, at[known]
 
+def _value_type(bucket: int) -> str:
+    """log10 probabilities of byte codes, numbers of words."""
+    return "<f4" if bucket < WORDS else "<i8"
 
-def lexicon(words: DataFrame) -> DataFrame:
-    """(word, n, cost_0, cost_1, ...): hash and number of each word, and its log10 probability by language.
 
-    Costs of frequent codes are added up in the tasks; the others, none of
-    which is common, go through a join.
+def _batch(schema: dict[str, pa.DataType], **columns) -> pa.RecordBatch:
+    """The given columns, and nulls in the others of ``schema``."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([c if isinstance(c := columns.get(name), pa.Array) else pa.nulls(n, kind) if c is None
+                                       else pa.array(c, kind) for name, kind in schema.items()], names=[*schema])
+
+
+def key_counts(docs: DataFrame, row: str, training: str) -> DataFrame:
+    """The packed texts of ``docs`` with their chunk (bucket -1), and each chunk's keys by bucket.
+
+    ``n`` has the number of each key in texts whose ``training`` is true.
     """
-    costs = stored(train(words), "byte-costs")
-    sent = words.sparkSession.sparkContext.broadcast(_frequent(costs, "code", "uses"))
+    schema = {"chunk": pa.int64(), "bucket": pa.int32(), "row": pa.int64(), "text": pa.binary(), "keys": pa.binary(), "n": pa.binary()}
+
+    def chunk(rows: list[int], texts: list[bytes], training: list[bool]) -> Iterator[pa.RecordBatch]:
+        yield _batch(schema, chunk=np.full(len(rows), rows[0]), bucket=np.full(len(rows), -1), row=rows, text=[zlib.compress(t, 1) for t in texts])
+        counts = np.array([bool(t) for t in training], np.int64)
+        for first_bucket, (keys, own) in ((0, byte_codes(texts)), (WORDS, word_hashes(texts))):
+            first = _starts(keys)
+            n, keys = np.add.reduceat(counts[own], first).astype("<u4"), keys[first]
+            bucket = first_bucket + (keys >> (8 * (DEPTH + 1 - TOP) if first_bucket == 0 else np.uint64(56))).astype(np.int64)
+            parts = _starts(bucket)
+            yield _batch(schema, chunk=np.full(len(parts), rows[0]), bucket=bucket[parts],
+                         keys=[*map(_packed_keys, np.split(keys.astype(_key_type(first_bucket)), parts[1:]))],
+                         n=[*map(_packed, np.split(n, parts[1:]))])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for number, text, counts in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist(),
+                                            strict=True):
+                waiting.append((number, b" ".join(tokens(text.as_py() or b"")), counts))
+                size += len(waiting[-1][1])
+                if size >= CHUNK_BYTES or len(waiting) == CHUNK_TEXTS:
+                    yield from chunk(*map(list, zip(*waiting, strict=True)))
+                    waiting, size = [], 0
+        if waiting:
+            yield from chunk(*map(list, zip(*waiting, strict=True)))
+
+    return docs.select(row, "text", training).mapInArrow(count, "chunk long, bucket int, row long, text binary, keys binary, n binary")
+
+
+def _merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sums of their numbers."""
+    all_keys, all_n = np.concatenate(keys), np.concatenate(n).astype(np.int64)
+    order = np.argsort(all_keys, kind="stable")
+    all_keys = all_keys[order]
+    first = _starts(all_keys)
+    return all_keys[first], np.add.reduceat(all_n[order], first)
+
+
+def bucket_totals(counted: DataFrame) -> DataFrame:
+    """One row for each bucket of ``key_counts``: its distinct keys and their numbers ``n`` in the whole corpus.
+
+    ``total`` is the sum of ``n``, and ``seen`` counts the keys with any.
+    ``last`` and ``last_n`` have the sums by the codes' last byte.
+    """
+    schema = {"bucket": pa.int32(), "keys": pa.binary(), "n": pa.binary(), "total": pa.int64(), "seen": pa.int64(),
+              "last": pa.binary(), "last_n": pa.binary()}
+
+    def whole(bucket: int, keys: list[np.ndarray], n: list[np.ndarray]) -> pa.RecordBatch:
+        k, sums = _merged(keys, n)
+        byte = (k & k.dtype.type(255)).astype(np.int64)
+        last = np.flatnonzero(np.bincount(byte))
+        last_n = np.bincount(byte, sums)[last].astype(np.int64)
+        return _batch(schema, bucket=[bucket], keys=[_packed_keys(k)], n=[_packed(sums)], total=[int(sums.sum())],
+                      seen=[int(np.count_nonzero(sums))], last=[last.astype(np.uint8).tobytes()], last_n=[last_n.tobytes()])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = sent.value
+        current, keys, n, size, limit = None, [], [], 0, 0
         for batch in batches:
-            marked = batch.column(0).to_pylist()
-            codes, own = _marked(batch)
-            known, at = _places(often["code"], codes)
-            sums = np.bincount(own[known], often["cost"][at], len(marked))
-            kinds, hashes = np.array([w[0] - 1 for w in marked], np.int64), word_hashes([w[1:] for w in marked])
-            rare = own[~known]
-            # A word's own row has a code that no byte has, and another one for each word.
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(hashes, hashes[rare])), pa.array(np.append(kinds, kinds[rare])),
-                pa.array(np.append(hashes | np.int64(-2 ** 63), codes[~known])),
-                pa.array(np.append(batch.column(1).to_numpy(), np.zeros(len(rare), np.int64))),
-                pa.array(np.append(sums, np.zeros(len(rare))))], names=["word", "kind", "code", "n", "known"])
-
-    parts = words.mapInArrow(add, "word long, kind long, code long, n long, known double")
-    cost = F.col("known") + F.coalesce("cost", F.lit(0.0))
-    return parts.join(costs.select("code", "cost"), "code", "left").groupBy("word").agg(
-        F.sum("n").alias("n"), *(F.coalesce(F.sum(F.when(F.col("kind") == i, cost)), F.lit(0.0)).alias(f"cost_{i}")
-                                 for i in range(len(LANGUAGES))))
+            for bucket, k, m in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if bucket != current:
+                    if keys:
+                        yield whole(current, keys, n)
+                    current, keys, n, size, limit = bucket, [], [], 0, 4_000_000
+                keys.append(_unpacked_keys(k, bucket))
+                n.append(_unpacked(m, "<u4"))
+                size += len(keys[-1])
+                if size > limit:  # memory follows the distinct keys, not the number of chunks
+                    keys, n = ([x] for x in _merged(keys, n))
+                    size = len(keys[0])
+                    limit = 2 * size + 4_000_000
+        if keys:
+            yield whole(current, keys, n)
+
+    return (counted.where("bucket >= 0").select("bucket", "keys", "n").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(add, "bucket int, keys binary, n binary, total long, seen long, last binary, last_n binary"))
+
+
+def code_costs(totals: DataFrame) -> DataFrame:
+    """(bucket, keys, found): ``byte_costs`` of all byte codes in ``totals``."""
+    totals = totals.where(F.col("bucket") < WORDS)
+    short = [(bucket << 8 | np.frombuffer(last, np.uint8).astype(np.int64), np.frombuffer(n, "<i8"))
+             for bucket, last, n in zip(*(c.to_pylist() for c in totals.select("bucket", "last", "last_n").toArrow().columns), strict=True)]
+    none = np.zeros(0, np.int64)
+    codes, counts = (np.concatenate([none, *column]) for column in (zip(*short, strict=True) if short else ((), ())))
+    sent = totals.sparkSession.sparkContext.broadcast(top_levels(codes, counts))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting, size = [], 0
+            for place, (bucket, keys, n) in enumerate(zip(*(column.to_pylist() for column in batch.columns), strict=True), 1):
+                codes = np.int64(bucket) << 8 * (DEPTH + 1 - TOP) | _unpacked_keys(keys, bucket).astype(np.int64)
+                waiting.append((codes, _unpacked(n, "<i8")))
+                size += len(codes)
+                if size >= WEIGHED_AT_ONCE or place == batch.num_rows:
+                    costs = byte_costs(*map(np.concatenate, zip(*waiting, strict=True)), sent.value).astype("<f4")
+                    parts = np.split(costs, np.cumsum([len(c) for c, _ in waiting])[:-1])
+                    part = batch.slice(place - len(waiting), len(waiting))
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([*map(_packed, parts)], pa.binary())],
+                                                     names=["bucket", "keys", "found"])
+                    waiting, size = [], 0
+
+    return totals.select("bucket", "keys", "n").mapInArrow(weigh, "bucket int, keys binary, found binary")
+
+
+def answers(counted: DataFrame, known: DataFrame) -> DataFrame:
+    """(chunk, bucket, found): the values in ``known`` (bucket, keys, found) of each chunk's keys, in their order."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = values = None
+        for batch in batches:
+            chunks, buckets, found = [], [], []
+            for bucket, chunk, wanted, given in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                wanted = _unpacked_keys(wanted, bucket)
+                if given is not None:  # comes before the bucket's chunks
+                    keys, values = wanted, _unpacked(given, _value_type(bucket))
+                else:
+                    chunks.append(chunk)
+                    buckets.append(bucket)
+                    found.append(_packed(values[np.searchsorted(keys, wanted)]))
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(buckets, pa.int32()), pa.array(found, pa.binary())],
+                                             names=["chunk", "bucket", "found"])
+
+    asked = counted.where("bucket >= 0").select("bucket", "chunk", "keys", F.lit(None).cast("binary").alias("found"))
+    return (known.select("bucket", F.lit(-1).cast("long").alias("chunk"), "keys", "found").union(asked)
+            .repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(look_up, "chunk long, bucket int, found binary"))
 
 
 def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id",), name: str = "scores") -> DataFrame:
     """The ``keep`` columns of ``docs`` and a struct ``name``, learned from rows whose column ``training`` is true.
 
-    ``score`` is the text's log10 probability, the choice of its language
-    included; ``base`` is that under single-word frequencies. ``n_tokens`` and
-    ``n_known`` count its words and end, and those seen in training;
-    ``train_tokens`` counts all of training. Null texts are empty ones, each
-    row is scored on its own, and without training rows all words are unknown.
+    ``score`` is the log10 probability of the text in lower case with single
+    spaces, its end included, and ``bits_per_byte`` its code length per byte;
+    ``base`` is the log10 probability under single-word frequencies.
+    ``n_tokens`` and ``n_known`` count its words and end, and those seen in
+    training; ``train_tokens`` counts all of training. Null texts are empty
+    ones, each row is scored on its own, and without training rows all words
+    are unknown.
     """
-    words = stored(word_counts(docs, training), "word-counts")
-    counts = stored(lexicon(words), "lexicon")
-    n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    share = n_all + 0.5 * (n_words + 1)
-    sent = docs.sparkSession.sparkContext.broadcast(_frequent(counts, "word", "n"))
     row = free_name(docs, "row")
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = sent.value
-        costs = np.stack([often[f"cost_{i}"] for i in range(len(LANGUAGES))])
-        base = np.log10((often["n"] + 0.5) / share)
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    counted = stored(key_counts(numbered, row, training), "key-counts")
+    totals = stored(bucket_totals(counted), "key-totals")
+    words = totals.where(F.col("bucket") >= WORDS)
+    n_all, n_words = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    share = n_all + 0.5 * (n_words + 1)
+    found = answers(counted, code_costs(totals).union(words.select("bucket", "keys", "n")))
+
+    def scored(rows: list[int], texts: list[bytes], costs: list[np.ndarray], numbers: list[np.ndarray]) -> pa.RecordBatch:
+        codes, own = byte_codes(texts)
+        times = np.diff(np.append(_starts(codes), len(codes)))
+        score = np.bincount(own, np.repeat(np.concatenate(costs), times), len(texts))
+        hashes, own = word_hashes(texts)
+        n = np.repeat(np.concatenate(numbers), np.diff(np.append(_starts(hashes), len(hashes))))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        values = {"n_tokens": np.bincount(own, minlength=len(texts)), "n_known": np.bincount(own[n > 0], minlength=len(texts)),
+                  "train_tokens": np.full(len(texts), n_all), "base": np.bincount(own, np.log10((n + 0.5) / share), len(texts)),
+                  "score": score, "bits_per_byte": -score / math.log10(2) / sizes}
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.StructArray.from_arrays([*map(pa.array, values.values())], [*values])],
+                                          names=["_row", "_scores"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts = None, ([], [], [], [])
         for batch in batches:
-            n, kinds, found = batch.num_rows, [], []
-            for text in batch.column(0).cast(pa.binary()):
-                times = Counter(tokens(text.as_py() or b""))
-                kinds.append(language(times))
-                found.append((word_hashes(times), np.fromiter(times.values(), np.int64, len(times))))
-            if not n:
-                continue
-            keys, times = (np.concatenate(column) for column in zip(*found, strict=True))
-            own, kinds = np.repeat(np.arange(n), [len(k) for k, _ in found]), np.array(kinds, np.int64)
-            known, at = _places(often["word"], keys)
-            mine, often_times, rare = own[known], times[known], own[~known]
-            sums = [np.bincount(own, times, n), np.bincount(mine, often_times, n),
-                    np.bincount(mine, often_times * base[at], n),
-                    np.bincount(mine, often_times * costs[kinds[mine], at], n) - math.log10(len(LANGUAGES))]
-            rows = batch.column(1).to_numpy()
-            # A text's own row looks up nothing: its word is taken zero times, and is another one for each text.
-            empty = np.zeros(len(rare))
-            total = pa.StructArray.from_arrays([pa.array(np.append(s, empty)) for s in sums], ["tokens", "seen", "base", "score"],
-                                               mask=pa.array(np.arange(n + len(rare)) >= n))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(rows, rows[rare])), pa.array(np.append(kinds, kinds[rare])),
-                pa.array(np.append(word_hashes([b"%d" % r for r in rows.tolist()]), keys[~known])),
-                pa.array(np.append(np.zeros(n, np.int64), times[~known])), total], names=["row", "kind", "word", "times", "total"])
-
+            for chunk, bucket, number, text, values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if chunk != current:
+                    if parts[0]:
+                        yield scored(*parts)
+                    current, parts = chunk, ([], [], [], [])
+                if bucket < 0:
+                    parts[0].append(number)
+                    parts[1].append(zlib.decompress(text))
+                else:
+                    parts[2 if bucket < WORDS else 3].append(_unpacked(values, _value_type(bucket)))
+        if parts[0]:
+            yield scored(*parts)
+
+    texts = counted.where("bucket < 0").select("chunk", "bucket", "row", "text", F.lit(None).cast("binary").alias("found"))
+    none = F.lit(None)
+    scores = (texts.union(found.select("chunk", "bucket", none.cast("long"), none.cast("binary"), "found"))
+              .repartition("chunk").sortWithinPartitions("chunk", "bucket")
+              .mapInArrow(score, "_row long, _scores struct<n_tokens: long, n_known: long, train_tokens: long, base: double, "
+                                 "score: double, bits_per_byte: double>"))
     # Where rows have come from the same files, they have the same numbers.
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    parts = numbered.select("text", row).mapInArrow(
-        look_up, "row long, kind long, word long, times long, total struct<tokens: double, seen: double, base: double, score: double>")
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    cost = F.coalesce(*(F.when(F.col("kind") == i, F.col(f"cost_{i}")) for i in range(len(LANGUAGES))), F.lit(0.0))
-
-    def summed(field: str, looked_up=F.lit(0.0)):
-        return F.sum(F.coalesce(f"total.{field}", F.lit(0.0)) + looked_up)
-
-    scores = parts.join(counts, "word", "left").groupBy(F.col("row").alias("_row")).agg(F.struct(
-        summed("tokens").cast("long").alias("n_tokens"),
-        summed("seen", F.when(n > 0, times).otherwise(0)).cast("long").alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        summed("base", times * F.log10((n + 0.5) / F.lit(share))).alias("base"),
-        summed("score", times * cost).alias("score")).alias("_scores"))
     return numbered.select(*(f"`{c}`" for c in keep), row).join(scores, F.col(row) == F.col("_row")).select(
         *(f"`{c}`" for c in keep), F.col("_scores").alias(name))
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
-    """log10 probability of every document, beside that under single-word frequencies; both learn from four fifths of the ids."""
+    """Code length of every document, beside its probability under single-word frequencies; both learn from four fifths of the ids."""
     docs = documents(spark, root).select("doc_id", "text", (~held_out(1)).alias("training"))
     return add_scores(docs, "training", ("doc_id", "training")).select(
         "doc_id", (~F.col("training")).alias("held_out"), "scores.n_tokens", "scores.n_known", "scores.train_tokens",
-        F.col("scores.base").alias("base_score"), "scores.score")
+        F.col("scores.base").alias("base_score"), "scores.score", "scores.bits_per_byte")

@@ -102,7 +102,7 @@ def test_surrogates_keep_form_and_identity(spark):
 
 
 def test_byte_probabilities_sum_to_one():
-    codes = (context_tree.byte_codes([b"\1ab "])[0][1] & ~255) + np.arange(256)
+    codes = (context_tree.byte_codes([b"ab"])[0][-1] & ~255) + np.arange(256)
     counts = np.zeros(256, np.int64)
     counts[[98, 99]] = 50, 3
     short = codes >> 8 * (context_tree.DEPTH + 1 - context_tree.TOP) << 8 | codes & 255
@@ -126,10 +126,19 @@ def test_text_probabilities(docs, monkeypatch):
         assert (found.n_tokens, found.n_known) == (len(words), sum(w in times for w in words))
         assert found.base == pytest.approx(sum(np.log10((times[w] + 0.5) / share) for w in words))
         assert found.score < 0 and found.train_tokens == times.total()
-    monkeypatch.setattr(context_tree, "FREQUENT", 3)  # nearly all words and bytes then go through the joins
+        assert found.bits_per_byte == pytest.approx(-found.score * np.log2(10) / len(b" ".join(words)))
+    monkeypatch.setattr(context_tree, "CHUNK_BYTES", 3)  # each text is then a chunk of its own
     assert [r.scores.score for r in scores()] == pytest.approx([r.scores.score for r in rows])
 
 
+def test_contexts_run_over_the_ends_of_words(spark):
+    rows = [(i, "red fox ate old hen " * 20, True) for i in range(4)]
+    rows += [(8, "red fox ate old hen", False), (9, "hen ate fox old red", False)]
+    scores = {r.doc_id: r.scores for r in context_tree.add_scores(
+        spark.createDataFrame(rows, "doc_id long, text string, training boolean"), "training").collect()}
+    assert scores[8].base == pytest.approx(scores[9].base) and scores[8].bits_per_byte < 0.7 * scores[9].bits_per_byte
+
+
 def test_unlabelled_texts_separate():
     good, bad = (np.random.default_rng(0).normal(m, 0.3, (400, 3)) for m in (1, -1))
     model = pu_classifier.fit(good[:200], np.concatenate([good[200:], bad]), 1 / 3)
