@@ -101,6 +101,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert out[3] is None and out[4] == ""
 
 
+def test_whole_names_and_keys_are_replaced(spark):
+    # Made-up names and keys.
+    secrets = ["sk_live_" + "a1B2" * 8, "0123456789abcdef" * 9, "ghp_" + "x9" * 60]
+    rows = [(1, "Mr John Smith-Doe met Mr. J. Brown. Then Smith's friend John left; Doe stayed. The end"), (2, " ; ".join(secrets))]
+    out = {r.doc_id: r for r in surrogates.replace_entities(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key", count="n").collect()}
+    assert not re.search("John|Smith|Doe|Brown", out[1].text) and out[1].n == 7
+    first, last, other, _, again, once_more, third = re.fullmatch(
+        r"Mr (\w+) (\w+)-(\w+) met Mr\. J\. (\w+)\. Then (\w+)'s friend (\w+) left; (\w+) stayed\. The end", out[1].text).groups()
+    assert (first, last, other) == (once_more, again, third)
+    assert out[2].n == 3 and not any(s[8:30] in out[2].text for s in secrets)
+
+
 def test_byte_probabilities_sum_to_one():
     codes = (context_tree.byte_codes([b"ab"])[0][-1] & ~255) + np.arange(256)
     counts = np.zeros(256, np.int64)
