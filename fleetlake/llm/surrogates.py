@@ -126,8 +126,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     formal = F.transform(all_of(FORMAL), lambda found: F.struct(found.alias("entity"), F.lit(False).alias("woman")))
     found = stored(docs.select(hashed.alias(row), F.explode(F.array_distinct(F.concat(formal, names("woman"), names("man")))).alias("at"))
                    .select(row, "at.entity", "at.woman").distinct(), "entities")
-    table = surrogate_table(found.groupBy("entity").agg(F.max("woman").alias("woman")), key).drop("woman")
-    maps = found.join(table, "entity").groupBy(row).agg(F.map_from_entries(F.collect_set(F.struct(
+    table = surrogate_table(found.select("entity", "woman").distinct(), key)
+    maps = found.join(table, ["entity", "woman"]).groupBy(row).agg(F.map_from_entries(F.collect_set(F.struct(
         F.concat(F.col("woman").cast("string"), "entity"), "surrogate"))).alias(swaps))
     joined = docs.withColumn(row, hashed).join(maps, row, "left")
 

@@ -114,6 +114,14 @@ def test_whole_names_and_keys_are_replaced(spark):
     assert out[2].n == 3 and not any(s[8:30] in out[2].text for s in secrets)
 
 
+def test_surrogates_follow_the_title_at_each_mention(spark):
+    rows = [(1, "Mr Smith"), (2, "Mrs Smith"), (3, "Mrs Smith and Mr Smith")]  # made-up names
+    out = {r.doc_id: r.text for r in surrogates.replace_entities(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert re.fullmatch("Mr [A-Z][a-z]+n", out[1]) and re.fullmatch("Mrs [A-Z][a-z]+na", out[2])
+    assert out[3] == f"{out[2]} and {out[1]}"
+
+
 def test_byte_probabilities_sum_to_one():
     codes = (context_tree.byte_codes([b"ab"])[0][-1] & ~255) + np.arange(256)
     counts = np.zeros(256, np.int64)
