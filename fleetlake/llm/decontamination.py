@@ -1,7 +1,8 @@
 """Benchmark items in documents, also with other numbers, names or units.
 
-Each word becomes a typed placeholder or its plain lower-case form, and
-windows of five such words are hashed. Documents whose windows meet those of
+Each run of name, number or unit words becomes one typed placeholder, each
+other word its plain lower-case form, and windows of five such terms are hashed;
+an item with fewer terms is one window of its own length. Documents whose windows meet those of
 an item in the same order are aligned with it; an item counts as leaked if at
 least four fifths of its windows are found and the words behind the
 placeholders change consistently: one value of the item stands for one value
@@ -65,16 +66,34 @@ class _WordHashes(dict):
         return value
 
 
-def _windows(words: list[bytes], hashes: _WordHashes) -> np.ndarray:
+_TYPED = np.array([xxhash.xxh64_intdigest(kind) for kind in ("<number>", "<unit>", "<name>")], np.uint64)
+
+
+def _terms(words: list[bytes], hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's terms, and where each begins in ``words``; the end of the last one follows."""
     values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WINDOW_WORDS, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
+    again = np.append(False, values[1:] == values[:-1])[:len(words)]
+    again &= (values == _TYPED[0]) | (values == _TYPED[1]) | (values == _TYPED[2])
+    starts = np.flatnonzero(~again)
+    return values[starts], np.append(starts, len(words))
+
+
+def _windows(values: np.ndarray, width: int) -> np.ndarray:
+    total = np.zeros(max(0, len(values) - width + 1), np.uint64)
     for i in range(width):
         total = (total ^ values[i:i + len(total)]) * _MIX
         total ^= total >> np.uint64(29)
     return total
 
 
+def _value(words: list[bytes], starts: np.ndarray, term: int) -> tuple[str, frozenset[str]]:
+    """A term's placeholder, and its value: the words of a name, any of which may stand for it, else the whole."""
+    run = [word.decode("utf-8", "replace") for word in words[starts[term]:starts[term + 1]]]
+    plain = [word.strip(_EDGES) for word in run]
+    kind = placeholder(run[0])
+    return kind, frozenset(plain if kind == "<name>" else [" ".join(plain)])
+
+
 class Templates:
     """The template windows of some benchmark items, sorted by hash."""
 
@@ -82,7 +101,12 @@ class Templates:
         hashes = _WordHashes()
         self.ids = [item for item, _ in items]
         self.words = [(text or "").encode().split() for _, text in items]
-        found = [_windows(words, hashes) if words else np.zeros(0, np.uint64) for words in self.words]
+        terms = [_terms(words, hashes) for words in self.words]
+        self.starts = [starts for _, starts in terms]
+        widths = [min(WINDOW_WORDS, len(values)) for values, _ in terms]
+        self.widths = sorted({*widths} - {0})
+        self.only_values = [bool(len(values)) and bool(np.isin(values, _TYPED).all()) for values, _ in terms]
+        found = [_windows(values, width) if width else np.zeros(0, np.uint64) for (values, _), width in zip(terms, widths, strict=True)]
         self.sizes = [len(windows) for windows in found]
         keys = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(keys, kind="stable")
@@ -95,40 +119,50 @@ class Templates:
         words = text.split()
         if not words or not len(self.keys):
             return []
-        windows = _windows(words, hashes)
-        low = np.searchsorted(self.keys, windows)
-        hits = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == windows)
+        values, ends = _terms(words, hashes)
         starts: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for at in hits.tolist():
-            for entry in range(low[at], np.searchsorted(self.keys, windows[at], "right")):
-                item, position = int(self.item[entry]), int(self.position[entry])
-                starts[item][at - position].add(position)
-        return sorted({self.ids[item] for item, shifts in starts.items() if self._holds(item, shifts, words)})
-
-    def _holds(self, item: int, shifts: dict[int, set[int]], words: list[bytes]) -> bool:
+        for width in self.widths:
+            windows = _windows(values, width)
+            low = np.searchsorted(self.keys, windows)
+            hits = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == windows)
+            for at in hits.tolist():
+                for entry in range(low[at], np.searchsorted(self.keys, windows[at], "right")):
+                    item, position = int(self.item[entry]), int(self.position[entry])
+                    starts[item][at - position].add(position)
+        return sorted({self.ids[item] for item, shifts in starts.items() if self._holds(item, shifts, words, ends)})
+
+    def _holds(self, item: int, shifts: dict[int, set[int]], words: list[bytes], ends: np.ndarray) -> bool:
         """Words added to or left out of the copy shift the alignment a little, so near shifts count together."""
         slack = self.sizes[item] // 5
         for shift in shifts:
             near = {p: s for s in sorted(shifts, key=lambda s: -abs(s - shift)) if abs(s - shift) <= slack
                     for p in shifts[s]}
-            if len(near) >= MIN_SHARE * self.sizes[item] and self._consistent(item, near, words):
+            if len(near) >= MIN_SHARE * self.sizes[item] and self._consistent(item, near, words, ends):
                 return True
         return False
 
-    def _consistent(self, item: int, aligned: dict[int, int], words: list[bytes]) -> bool:
-        """Four in five slots hold the value that the item's value most often stands for, and the reverse."""
+    def _consistent(self, item: int, aligned: dict[int, int], words: list[bytes], ends: np.ndarray) -> bool:
+        """Four in five slots hold the value that the item's value most often stands for, and the reverse.
+
+        Names that share a word are one value. An item of nothing but
+        placeholders must stand there with its own values.
+        """
+        starts = self.starts[item]
         pairs = {(p + i, p + i + s) for p, s in aligned.items() for i in range(WINDOW_WORDS)
-                 if p + i < len(self.words[item]) and p + i + s < len(words)}
+                 if p + i < len(starts) - 1 and p + i + s < len(ends) - 1}
         slots = Counter()
         for mine, theirs in pairs:
-            word = self.words[item][mine].decode("utf-8", "replace")
-            if placeholder(word).startswith("<"):
-                slots[word.strip(_EDGES), words[theirs].decode("utf-8", "replace").strip(_EDGES)] += 1
+            kind, value = _value(self.words[item], starts, mine)
+            if kind.startswith("<"):
+                slots[value, _value(words, ends, theirs)[1]] += 1
+        if self.only_values[item]:
+            return sum(n for (mine, theirs), n in slots.items() if mine <= theirs) >= MIN_SHARE * slots.total()
         for side in (0, 1):
-            best: Counter = Counter()
+            partners: dict[frozenset[str], Counter] = defaultdict(Counter)
             for pair, n in slots.items():
-                best[pair[side]] = max(best[pair[side]], n)
-            if sum(best.values()) < MIN_SHARE * slots.total():
+                partners[pair[side]][pair[1 - side]] += n
+            best = sum(max(sum(n for other, n in found.items() if other & value) for value in found) for found in partners.values())
+            if best < MIN_SHARE * slots.total():
                 return False
         return True
 
@@ -148,8 +182,7 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def add_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` and a struct ``name`` whose ``item_ids`` lists the items found in the text.
 
-    Items without words, and null or empty texts, match nothing. Items
-    shorter than a window match as a whole only in texts as short.
+    Items without words, and null or empty texts, match nothing.
     """
     lists, result = [], docs
     columns = tuple(dict.fromkeys((*keep, "text")))

@@ -60,6 +60,15 @@ def test_leaks_with_other_values_are_found(spark):
     assert {r.doc_id: r.leaks.item_ids for r in found.collect()} == {1: [9], 2: [9], 3: [], 4: []}
 
 
+def test_leaks_with_longer_values_and_short_items_are_found(spark):
+    item = "yesterday at noon our friend Anna Smith went to buy some fresh bread and then gave half of it away"
+    rows = [(1, f"words {item.replace('Anna Smith', 'Maria')} words"), (2, "they asked who wrote the Iliad and left again"),
+            (3, "we saw Rome and then went home again"), (4, "we saw Paris and then went home again")]
+    found = decontamination.add_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(7, item), (8, "who wrote the Iliad"), (9, "Paris")], "item_id long, text string"))
+    assert {r.doc_id: r.leaks.item_ids for r in found.collect()} == {1: [7], 2: [8], 3: [], 4: [9]}
+
+
 def test_bpe_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     codec, tokenizer = bpe.Codec(bpe.read_definition(path)), Tokenizer.from_file(path)
