@@ -280,7 +280,7 @@ def start_on_time_rows(stream: DataFrame, out: str, checkpoint: str,
 
 
 def close_event_counts(spark: SparkSession, out: str, delivered: DataFrame | None = None) -> None:
-    """At the end of a finite feed, emit the windows the watermark has not yet closed.
+    """At the end of a finite feed, emit the windows still open and those whose counts lack rows behind the watermark.
 
     The rows come from ``delivered`` (a batch read of every raw line the
     stream delivered) or, without it, from the on-time rows kept by
@@ -291,20 +291,20 @@ def close_event_counts(spark: SparkSession, out: str, delivered: DataFrame | Non
         rows = on_time_vehicles(_parsed(delivered)).select("organization_id", "vehicle_id", "vehicle_at")
     else:
         rows = spark.read.parquet(f"{out}/rows")
-    emitted = spark.read.parquet(f"{out}/windows").select("organization_id", "window_start")
-    rest = window_counts(rows).join(emitted, ["organization_id", "window_start"], "left_anti")
+    columns = ["organization_id", "window_start", "n_events", "n_vehicles"]
+    rest = window_counts(rows).join(spark.read.parquet(f"{out}/windows").select(*columns), columns, "left_anti")
     rest.write.mode("overwrite").parquet(f"{out}/closed")
 
 
 def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Windows emitted by the stream, plus those emitted when the feed was closed."""
+    """Windows emitted when the feed was closed, plus those of the stream that they don't replace."""
     cols = ["organization_id", "window_start", "n_events", "n_vehicles"]
     emitted = spark.read.parquet(f"{out}/windows").select(*cols)
     try:
         closed = spark.read.parquet(f"{out}/closed").select(*cols)
     except AnalysisException:
         return emitted
-    return emitted.unionByName(closed)
+    return emitted.join(closed, ["organization_id", "window_start"], "left_anti").select(*cols).unionByName(closed)
 
 
 # ---------------------------------------------------------------- period merge
