@@ -1,19 +1,21 @@
 """Phrases whose words keep company: contiguous word pairs and triples that are frequent and tightly bound.
 
 Toivonen's method: a sample proposes frequent words and pairs. One pass over
-all texts then counts, exactly, every phrase whose parts are proposed; that
+all texts then counts every phrase whose parts are proposed; that
 covers the proposals and their negative border, the smallest phrases that were not
 proposed. Where a border phrase turns out frequent, longer phrases that hold it
 may be frequent too, and a further pass counts those, until no border phrase is.
 
-Proposals reach the tasks as bitmaps of fixed size. A bit that two phrases
-share only adds phrases to count, so the result does not depend on it.
+These passes count phrases by a 64-bit hash, which keeps the shuffles small. Two phrases that share a
+hash can only seem more frequent than they are, so none is missed; a last pass counts
+the frequent ones by their text. What is proposed or frequent reaches the tasks as bitmaps of
+fixed size, where a shared bit likewise only adds phrases to count.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,124 +29,143 @@ from fleetlake.llm.text import documents, stored
 MIN_COUNT = 10
 SAMPLE = 8  # one text in so many is in the sample
 BITS = 1 << 26  # of a bitmap
-PART_BYTES = 8 << 20  # of text that a task counts at a time
+PART_BYTES = 4 << 20  # of text that a task counts at a time
 COVERED = 50  # percent of a phrase's occurrences within one longer phrase that make it redundant
 TOP = 2_000
 SPREAD = 64  # parts of a language that are ranked apart first
-COUNTS = "lang string, phrase string, words int, n long"
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # between the words of a phrase's hash
 
 # Lowers A-Z, makes tabs spaces and everything that ends a piece a newline.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
 
-class Proposals:
-    """Words and word pairs taken to be frequent, as one bitmap each."""
+class Phrases:
+    """A set of phrases of one to three words: for each length a bitmap of fixed size over their hashes."""
 
-    def __init__(self, words: np.ndarray | None = None, pairs: np.ndarray | None = None):
-        self.words = np.zeros(BITS // 64, np.uint64) if words is None else words
-        self.pairs = np.zeros(BITS // 64, np.uint64) if pairs is None else pairs
+    def __init__(self, bits: np.ndarray | None = None):
+        self.bits = np.zeros((3, BITS // 64), np.uint64) if bits is None else bits
 
-    def __or__(self, other: Proposals) -> Proposals:
-        return Proposals(self.words | other.words, self.pairs | other.pairs)
+    def __or__(self, other: Phrases) -> Phrases:
+        return Phrases(self.bits | other.bits)
 
     def __eq__(self, other: object) -> bool:
-        return (isinstance(other, Proposals) and np.array_equal(self.words, other.words)
-                and np.array_equal(self.pairs, other.pairs))
+        """Whether both let the same phrases count; triples are no part of longer phrases."""
+        return isinstance(other, Phrases) and np.array_equal(self.bits[:2], other.bits[:2])
 
-    @staticmethod
-    def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash's bit is set."""
+    def has(self, words: int, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash's bit is set among phrases of so many words."""
         at = hashes & np.uint64(BITS - 1)
-        return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return (self.bits[words - 1][(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def proposals(frequent: DataFrame) -> Proposals:
-    """The bitmaps of the words and pairs among ``frequent`` phrases; their size is fixed, so the driver can hold them."""
-    part = F.split("phrase", " ")
-    pair = F.shiftleft(F.xxhash64(part[0]), 1).bitwiseXOR(F.xxhash64(F.get(part, F.lit(1))))
-    at = F.when(F.col("words") == 1, F.xxhash64("phrase")).otherwise(pair).bitwiseAND(F.lit(BITS - 1))
-    cells = (frequent.where("words in (1, 2)").select("words", at.alias("at"))
-             .groupBy("words", F.shiftright("at", 6).alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow())
-    found = Proposals()
-    for words, bitmap in ((1, found.words), (2, found.pairs)):
-        some = cells.filter(pc.equal(cells["words"], words))
-        bitmap[some["cell"].to_numpy()] = some["bits"].to_numpy().view(np.uint64)
+def as_bitmaps(hashed: DataFrame) -> Phrases:
+    """The phrases of ``hashed`` (words, hash) as bitmaps, which the driver can hold however many there are."""
+    at = F.col("hash").bitwiseAND(F.lit(BITS - 1))
+    cells = (hashed.groupBy("words", F.shiftright(at, 6).alias("cell"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+             .toArrow())
+    found = Phrases()
+    found.bits[cells["words"].to_numpy() - 1, cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return found
 
 
-def _counted(texts: list[bytes], known: Proposals | None, before: Proposals | None) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
-    """(phrases, words in each, counts) of one language's texts; see :func:`phrase_counts`."""
-    ids_of: dict[bytes, int] = defaultdict()
-    ids_of.default_factory = ids_of.__len__
-    end = ids_of[b"\n"]
-    tokens = b"\n".join(texts).translate(_FOLD).replace(b"\n", b" \n ").split(b" ")
-    ids = np.fromiter(map(ids_of.__getitem__, filter(None, tokens)), np.int64)
-    del tokens
-    names, size = pa.array(list(ids_of), pa.binary()).cast(pa.string()), len(ids_of)
-    inside = ids != end
+class _Tokens:
+    """One language's texts as numbered words; 0 is the end of a piece."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        number: dict[bytes, int] = defaultdict()
+        number.default_factory = number.__len__
+        number[b"\n"]
+        words = b"\n".join(texts).translate(_FOLD).replace(b"\n", b" \n ").split(b" ")
+        self.ids = np.fromiter(map(number.__getitem__, filter(None, words)), np.int64)
+        self.words = list(number)
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in self.words), np.uint64, len(self.words))
+
+    def countable(self, words: int, phrases: Phrases | None) -> np.ndarray:
+        """Where a phrase of so many words begins whose shorter parts are all in ``phrases``, or all phrases."""
+        if words == 1:
+            return self.ids > 0
+        parts = self.countable(words - 1, phrases)
+        if phrases is not None:
+            parts &= phrases.has(words - 1, self.phrase_hashes(words - 1))
+        return parts[:-1] & parts[1:]
+
+    def phrase_hashes(self, words: int) -> np.ndarray:
+        """The hash of the phrase that begins at each position."""
+        of_words = self.hashes[self.ids]
+        found = of_words
+        for k in range(1, words):
+            found = found[:-1] * _STEP + of_words[k:]
+        return found
+
+
+def _hashed(part: _Tokens, known: Phrases | None, before: Phrases | None) -> Iterator[tuple]:
+    """(words, hashes, counts) of the phrases that ``known`` lets count and ``before`` did not."""
     if before is None:
-        counts = np.bincount(ids, minlength=size)[1:]
-        yield names[1:], 1, counts
-        yield pa.array([""]), 0, counts.sum(keepdims=True)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in ids_of), np.uint64, size)
-
-    def countable(proposed: Proposals | None) -> np.ndarray:
-        """Where a pair begins whose words are both proposed."""
-        good = inside if proposed is None else inside & proposed.has(proposed.words, hashes)[ids]
-        return good[:-1] & good[1:]
-
-    now = countable(known)
-    at = np.flatnonzero(now)
-    pairs, which, n = np.unique(ids[at] * size + ids[at + 1], return_inverse=True, return_counts=True)
-    first, second = pairs // size, pairs % size
-    old = np.zeros(len(pairs), bool)  # pairs that a former pass counted
-    if before is not None:
-        old[which] = countable(before)[at]
-    joined = pc.binary_join_element_wise(names.take(pa.array(first[~old])), names.take(pa.array(second[~old])), " ")
-    yield joined, 2, n[~old]
-    if known is None:
-        return
-    pair_hash = hashes[first] << np.uint64(1) ^ hashes[second]
-    good = known.has(known.pairs, pair_hash)[which]
-    follows = np.flatnonzero((np.diff(at) == 1) & good[:-1] & good[1:])
-    if before is not None:
-        was = (old & before.has(before.pairs, pair_hash))[which]
-        follows = follows[~(was[follows] & was[follows + 1])]
-    triples, n = np.unique(which[follows] * size + ids[at[follows] + 2], return_counts=True)
-    pair, last = triples // size, triples % size
-    yield pc.binary_join_element_wise(*(names.take(pa.array(x)) for x in (first[pair], second[pair], last)), " "), 3, n
-
-
-def phrase_counts(docs: DataFrame, known: Proposals | None = None, before: Proposals | None = None) -> DataFrame:
-    """lang, phrase, words, n: occurrences in ``docs`` (lang, text) of phrases that ``known`` lets count.
-
-    All words count, pairs of proposed words, and triples of two proposed
-    pairs; without ``known``, all words and pairs. With ``before``, only what
-    it did not let count. The row with 0 words holds a language's number of words.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield 1, part.hashes[1:].view(np.int64), np.bincount(part.ids, minlength=len(part.words))[1:]
+    for words in (2,) if known is None else (2, 3):
+        now = part.countable(words, known)
+        if before is not None:
+            now &= ~part.countable(words, before)
+        hashes, n = np.unique(part.phrase_hashes(words)[now], return_counts=True)
+        yield words, hashes.view(np.int64), n
+
+
+def _named(part: _Tokens, frequent: Phrases) -> Iterator[tuple]:
+    """(words, phrases, counts) of the phrases in ``frequent``, and the number of all words as a phrase of none."""
+    names, size = pa.array(part.words, pa.binary()).cast(pa.string()), len(part.words)
+    yield 0, pa.array([""]), np.array([(part.ids > 0).sum()])
+    for words in (1, 2, 3):
+        at = np.flatnonzero(part.countable(words, None) & frequent.has(words, part.phrase_hashes(words)))
+        key = part.ids[at]
+        for k in range(1, words):  # numbers of distinct beginnings stay small, so keys cannot overflow
+            key = np.unique(key, return_inverse=True)[1] * size + part.ids[at + k]
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
+        yield words, pc.binary_join_element_wise(*(names.take(pa.array(part.ids[at[first] + k])) for k in range(words)), " "), n
+
+
+def _per_language(docs: DataFrame, count: Callable[[_Tokens], Iterator[tuple]], schema: str) -> DataFrame:
+    """What ``count`` finds in the texts of each language, a few megabytes at a time: lang, words, phrase or hash, n."""
+    name = schema.split(", ")[2].split()[0]
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+            for words, found, n in count(_Tokens(lang, texts)):
+                found = found if isinstance(found, pa.Array) else pa.array(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.DictionaryArray.from_arrays(np.zeros(len(n), np.int32), [lang]).cast(pa.string()),
+                     pa.array(np.full(len(n), words, np.int32)), found, pa.array(n.astype(np.int64))],
+                    names=["lang", "words", name, "n"])
+
         for batch in batches:
-            langs, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
-            parts: dict[str, list[bytes]] = defaultdict(list)
-            held: dict[str, int] = defaultdict(int)
-            for i, (lang, text) in enumerate(zip(langs, texts, strict=True), 1):
-                parts[lang].append(text)
-                held[lang] += len(text)
-                for full in [lang] if held[lang] > PART_BYTES else list(parts) if i == len(texts) else []:
-                    for phrases, words, n in _counted(parts.pop(full), known, before):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([full]).take(pa.array(np.zeros(len(n), np.int64))), phrases,
-                             pa.array(np.full(len(n), words, np.int32)), pa.array(n.astype(np.int64))],
-                            names=["lang", "phrase", "words", "n"])
-                    held[full] = 0
+            texts, held = defaultdict(list), defaultdict(int)
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+                texts[lang].append(text.as_py())
+                held[lang] += len(texts[lang][-1])
+                if held.get(lang) > PART_BYTES:
+                    yield from rows(lang, texts.pop(lang))
+                    del held[lang]
+            for lang in list(texts):
+                yield from rows(lang, texts.pop(lang))
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(over, schema)
+
+
+def hashed_counts(docs: DataFrame, known: Phrases | None = None, before: Phrases | None = None) -> DataFrame:
+    """words, hash, n: occurrences in ``docs`` (lang, text) of the phrases that ``known`` lets count.
+
+    All words count, pairs of known words, and triples of two known
+    pairs; without ``known``, all words and pairs. With ``before``, only what
+    it did not let count. A language's phrases have hashes of their own.
+    """
+    found = _per_language(docs, lambda part: _hashed(part, known, before), "lang string, words int, hash long, n long")
+    return found.groupBy("words", "hash").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int = SAMPLE) -> DataFrame:
-    """All phrases of one to three words that occur ``min_count`` times in their language, with exact counts ``n``.
+    """All phrases of one to three words that occur ``min_count`` times in their language: lang, words, phrase, n.
 
     ``docs`` has lang (null: und) and text. Null and empty texts hold no
     phrases; repeated rows count each time. A row with 0 words holds the
@@ -152,13 +173,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int =
     """
     sampled = docs.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0)
     lowered = max(2, min_count // sample // 2)
-    known, before = proposals(phrase_counts(sampled).where(F.col("n") >= lowered)), None
-    frequent = None
+    known, before, frequent = as_bitmaps(hashed_counts(sampled).where(F.col("n") >= lowered)), None, Phrases()
     while known != before:
-        found = stored(phrase_counts(docs, known, before).where(f"n >= {min_count} or words = 0"), "phrases")
-        frequent = found if frequent is None else frequent.unionByName(found)
-        known, before = known | proposals(found), known
-    return frequent
+        found = as_bitmaps(hashed_counts(docs, known, before).where(F.col("n") >= min_count))
+        known, before, frequent = known | found, known, frequent | found
+    named = _per_language(docs, lambda part: _named(part, frequent), "lang string, words int, phrase string, n long")
+    return stored(named.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+                  .where((F.col("n") >= min_count) | (F.col("words") == 0)), "phrases")
 
 
 def _score(whole: Column, left: Column, right: Column) -> Column:
