@@ -74,25 +74,35 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return PuModel(mean, scale, w[:-1], float(w[-1]))
 
 
-def _sampled(docs: DataFrame, rows: int) -> np.ndarray:
-    """Features of up to ``rows`` texts, chosen by a hash of their ids."""
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = measured(chosen, "x", "features binary", lambda texts: [[features(t).tobytes() for t in texts]])
-    data = [row[0] for row in found.select("x.features").collect()]
+def _sampled(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
+    """Features of the texts of up to ``rows`` of the ``ids``, those with the smallest hashes.
+
+    Only ids are compared and sent around; texts are measured where they are
+    read. An id that several rows hold gives one text.
+    """
+    draw = F.xxhash64("doc_id")
+    share = min((1.2 * rows + 100) / max(ids.count(), 1), 1.0)  # leaves a few more than ``rows`` to put in order
+    few = ids.where(draw <= F.lit(min(int(2**64 * share) - 2**63, 2**63 - 1)))
+    chosen = few.distinct().orderBy(draw, "doc_id").limit(rows)
+    found = measured(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), "x", "features binary",
+                     lambda texts: [[features(t).tobytes() for t in texts]])
+    data = [row[1] for row in found.groupBy("doc_id").agg(F.min("x.features")).orderBy("doc_id").collect()]
     return np.frombuffer(b"".join(data), np.float32).reshape(-1, len(features(b"")))
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PuModel:
-    """Fit on the documents labelled good and on unlabelled ones.
+    """Fit on the documents labelled good and on unlabelled ones, up to ``sample_rows`` of each.
 
     The share of good documents is estimated from the labels, with one
-    pseudo-label of either kind. Labels that are null count for nothing.
+    pseudo-label of either kind. Labels that are null count for nothing, of
+    several labels of one id the best counts, and texts without an id are not learned from. Without
+    documents or labels, every text scores the estimated share.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     good, n = known.agg(F.sum("quality"), F.count("*")).first()
     prior = ((good or 0) + 1) / (n + 2)
-    positive = docs.join(known.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return fit(_sampled(positive, sample_rows), _sampled(docs, sample_rows), prior)
+    return fit(_sampled(docs, known.where("quality = 1").select("doc_id"), sample_rows),
+               _sampled(docs, docs.select("doc_id"), sample_rows), prior)
 
 
 def add_quality(docs: DataFrame, model: PuModel, name: str = "quality", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
