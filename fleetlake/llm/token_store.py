@@ -8,9 +8,11 @@ the document's number in the shard.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ END_ID = 2
 SHARD_BYTES = 4 << 20  # a shard is closed once its payload has this size
 SHARD = ("first_key long, last_key long, n_ids long, payload binary, ends binary, keys binary, "
          "seeds binary, slots binary")
+MEMO_WORDS = 300_000  # words whose ids an encoder remembers
 _BUCKET_KEYS = 4
 
 
@@ -78,6 +81,19 @@ class Shard:
         slot = self.slots[(_mixed(keys, seeds) % np.uint64(len(self.slots))).astype(np.int64)]
         return np.where(slot["print"] == _mixed(keys, 2 ** 32).astype(np.uint32), slot["number"].astype(np.int64), -1)
 
+    def numbers(self) -> tuple[list[int | None], np.ndarray]:
+        """All keys in order and the number of each one's document, found through the index.
+
+        Documents without a key come first; those that share a key follow the one in its slot.
+        """
+        nulls = len(self.ends) - len(self.keys)
+        keys, n = np.unique(self.keys, return_counts=True)
+        first = self.number(keys)
+        if (first < 0).any():
+            raise ValueError("the shard's index does not hold its own keys")
+        following = np.arange(len(self.keys)) - np.repeat(np.cumsum(n) - n, n)
+        return [None] * nulls + self.keys.tolist(), np.append(np.arange(nulls), np.repeat(first, n) + following)
+
     def ids(self, number: int) -> bytes:
         """The raw ids of a document."""
         return self.payload[4 * (self.ends[number - 1] if number else 0):4 * self.ends[number]]
@@ -100,24 +116,45 @@ class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once for each new word.
 
     Right for tokenizers that never join characters across white space and drop it.
+    New words go to the tokenizer together, with a special token between them
+    that shows where each ends. Sent to the tasks as a broadcast value, an
+    encoder keeps the words it knows from one task of a worker to the next.
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = [token["content"] for token in json.loads(definition)["added_tokens"] if token["special"]]
+        self.mark = special[0] if special else None
         self.memo: dict[bytes, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.definition,)
+
+    def _encode_all(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word; none of them holds the mark."""
+        joined = self.tokenizer.encode_batch_fast([self.mark.join(word.decode() for word in words)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, "<u4")
+        ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark)), len(ids))
+        raw, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
+        return (raw[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True))
+
     def encode(self, text: bytes) -> bytes:
         """Token ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         words = text.split()
+        if len(self.memo) > MEMO_WORDS:
+            for word in list(islice(self.memo, MEMO_WORDS // 2)):
+                del self.memo[word]
         new = list(set(words).difference(self.memo))
-        if new:
-            if len(self.memo) > 300_000:
-                self.memo.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        plain = [w for w in new if self.mark and self.mark.encode() not in w]
+        if plain:
+            self.memo.update(zip(plain, self._encode_all(plain), strict=True))
+        for word in new if len(plain) < len(new) else ():
+            if word not in self.memo:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.memo[word] = np.array(ids, "<u4").tobytes()
         return b"".join(map(self.memo.__getitem__, words))
 
 
@@ -128,11 +165,11 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     side, in order of their texts.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition = file.read()
+        sent = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(definition), np.array([END_ID], "<u4").tobytes()
+        encoder, end = sent.value, np.array([END_ID], "<u4").tobytes()
         keys, ids, size = [], [], 0
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).fill_null(b"")
@@ -183,12 +220,12 @@ def stored_documents(shards: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard, n = Shard(row), len(np.frombuffer(row["ends"], np.int64))
-                starts = np.append(0, shard.ends[:-1])
-                keys = [None] * (n - len(shard.keys)) + shard.keys.tolist()
+                shard = Shard(row)
+                keys, numbers = shard.numbers()
+                starts = np.append(0, shard.ends[:-1])[numbers]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys, pa.int64()), pa.array(starts + row["base"]), pa.array(shard.ends - starts),
-                    pa.array([zlib.crc32(shard.ids(i)) for i in range(n)], pa.int64())],
+                    pa.array(keys, pa.int64()), pa.array(starts + row["base"]), pa.array(shard.ends[numbers] - starts),
+                    pa.array([zlib.crc32(shard.ids(i)) for i in numbers.tolist()], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
     return named.join(before, "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
