@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators import distance as dist
+from fleetlake.operators import envelopes as env
+from fleetlake.operators import intervals, tracks
 from fleetlake.plans import feed
+from fleetlake.session import work_dir
+from fleetlake.sinks.geojson import read_geojson, write_geojson
+from fleetlake.sources import lake
+
+CHECKPOINT = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
 
 
 def distance_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +48,39 @@ def avg_distance_per_period_with_history(spark: SparkSession, root: str) -> Data
     return dist.period_average_distance(dist.vehicle_period_distance(joined))
 
 
+def restated_averages(spark: SparkSession, root: str, checkpoint: dt.datetime = CHECKPOINT) -> DataFrame:
+    """Average distances per period that have changed since ``checkpoint`` because more files arrived.
+
+    The figures before come from the files whose latest upload landed by then,
+    and from those without an upload on record. Only organizations with lines in
+    a later file can have changed, so only theirs are computed.
+    """
+    envelopes = feed.parse_envelopes(spark, root)
+    later = (lake.latest_landings(lake.landed_files(spark, root))
+             .where(F.col("landed_at") > F.lit(checkpoint)).select("source_file"))
+    touched = (envelopes.join(later, "source_file", "left_semi").where(F.col("organization_id").isNotNull())
+               .select("organization_id").distinct())
+    now = envelopes.join(touched, "organization_id", "left_semi")
+
+    def averages(lines: DataFrame) -> DataFrame:
+        joined = intervals.join_interval(env.vehicle_rows(lines), env.period_rows(lines))
+        return dist.period_average_distance(dist.vehicle_period_distance(joined))
+
+    return dist.changed_averages(averages(now.join(later, "source_file", "left_anti")), averages(now))
+
+
+def export_vehicle_tracks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The path each vehicle drove in each operating period, exported as GeoJSON lines and read back.
+
+    ``target`` is a new folder (in the shared work area by default) that gets
+    newline-delimited GeoJSON: one line feature per track, with its ids as properties.
+    """
+    target = target or work_dir(spark, "tracks")
+    write_geojson(tracks.vehicle_tracks(feed.joined(spark, root)), target, tracks.TRACK_KEYS)
+    return read_geojson(spark, target, tracks.TRACK_KEYS).select(
+        *tracks.TRACK_KEYS, F.size("coordinates").cast("long").alias("n_points"), "coordinates")
+
+
 def vehicle_daily_distance(spark: SparkSession, root: str) -> DataFrame:
     """Distance each vehicle travelled per UTC day, in or out of operating periods."""
     return dist.daily_vehicle_distance(feed.vehicles(spark, root))
@@ -119,3 +161,29 @@ AVG_DISTANCE_PER_PERIOD_WITH_HISTORY_SQL = feed.FEED_TABLES_SQL.replace(
              timezone('UTC', finish), NULL FROM stored_periods) p""") + """
 SELECT organization_id, op_id, n_vehicles, total_distance_mm, avg_distance_m FROM per_period
 """
+
+# The figures of the whole feed, and those of the files known at the checkpoint.
+RESTATED_AVERAGES_SQL = f"""
+WITH later AS (
+  SELECT source_file FROM landed_files GROUP BY 1 HAVING max(landed_at) > TIMESTAMPTZ '2024-03-20 00:00:00+00'
+), now AS ({AVG_DISTANCE_PER_PERIOD_SQL}), before AS (
+  {AVG_DISTANCE_PER_PERIOD_SQL.replace("  FROM event_lines", "  FROM event_lines ANTI JOIN later USING (source_file)")}
+)
+SELECT organization_id, op_id, b.n_vehicles AS n_vehicles_before, n.n_vehicles AS n_vehicles_now,
+       b.total_distance_mm AS total_distance_mm_before, n.total_distance_mm AS total_distance_mm_now,
+       b.avg_distance_m AS avg_distance_m_before, n.avg_distance_m AS avg_distance_m_now
+FROM before b JOIN now n USING (organization_id, op_id)
+WHERE b.n_vehicles <> n.n_vehicles OR b.total_distance_mm <> n.total_distance_mm
+"""
+
+EXPORT_VEHICLE_TRACKS_SQL = feed.FEED_TABLES_SQL + """
+, points AS (
+  SELECT *, row_number() OVER w AS place, lag(lat) OVER w AS lat_before, lag(lng) OVER w AS lng_before
+  FROM positions WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
+  WINDOW w AS (PARTITION BY organization_id, op_id, vehicle_id
+               ORDER BY location_at NULLS FIRST, vehicle_at NULLS FIRST, lat, lng)
+)
+SELECT organization_id, op_id, vehicle_id, count(*) AS n_points, list([lng, lat] ORDER BY place) AS coordinates
+FROM points WHERE lat_before IS NULL OR lat <> lat_before OR lng <> lng_before
+GROUP BY ALL HAVING count(*) > 1
+"""

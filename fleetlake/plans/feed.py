@@ -12,13 +12,16 @@ from fleetlake.sources import lake
 
 
 # Parsed tables written once per session and input snapshot, keyed by the
-# lake root and the files its raw table is made of.
+# content of the raw table.
 _MATERIALIZED: dict[tuple, str] = {}
 
 
 def materialized(spark: SparkSession, key: tuple, build, purpose: str) -> DataFrame:
     """Read the Parquet copy of ``build()`` for ``key``, writing it on first use.
 
+    ``key`` names what the copy is and the :func:`~fleetlake.sources.lake.snapshot`
+    it is made from, so a changed input gets a new copy.
+
     The copy lives in the shared work folder, so it survives lost executors
     and cuts the lineage back to the JSON parse; later queries read compact
     columns instead of parsing every line again.
@@ -32,7 +35,7 @@ def materialized(spark: SparkSession, key: tuple, build, purpose: str) -> DataFr
 
 
 def _snapshot(spark: SparkSession, root: str) -> tuple:
-    return (root, tuple(sorted(lake.read_table(spark, root, "event_lines").inputFiles())))
+    return lake.snapshot(spark, root, "event_lines")
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:

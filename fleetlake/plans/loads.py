@@ -2,7 +2,7 @@
 
 Lake layout under an output root:
 
-* ``raw/load_day=.../source_file=.../`` raw lines of each uploaded file;
+* ``raw/`` raw lines, partitioned by the day of their file (``load_day=``);
 * ``vehicle/``, ``operating_period/``, ``joined/`` partitioned by
   ``year=/month=/day=`` of the file day of the lines that produced them.
 
@@ -31,13 +31,13 @@ from fleetlake.functions.dates import file_day
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals
 from fleetlake.schema import JOINED, JOINED_COLUMNS, PERIOD, PERIOD_COLUMNS, VEHICLE, VEHICLE_COLUMNS
-from fleetlake.session import apply_defaults
+from fleetlake.session import apply_defaults, path_exists
 from fleetlake.sinks.files import read_dataset, write_dataset
 from fleetlake.sources.raw_files import read_day_files
 
 DAY_PARTS = ("year", "month", "day")
 TABLES = ("vehicle", "operating_period", "joined")
-RAW_SCHEMA = "line_no bigint, line string, load_day date, source_file string"
+RAW_SCHEMA = "source_file string, line_no bigint, line string, load_day date"
 
 
 def _with_day_parts(df: DataFrame, day_col: str = "file_day") -> DataFrame:
@@ -65,15 +65,23 @@ def read_lake_table(spark: SparkSession, out: str, table: str) -> DataFrame:
 def land_raw(raw: DataFrame, target: str) -> None:
     """Store raw lines unchanged in the lake, partitioned by the day of their file.
 
-    Each file gets its own folder under its day, and the write replaces only
-    the folders of the files it carries: landing the same files again
-    replaces their rows instead of adding copies, and other files and days
-    are untouched.
+    Only the days of the files in ``raw`` are written. Landing a file again replaces
+    its rows instead of adding copies; what the other files of its day have
+    landed before is written back beside it.
     """
-    (raw.select("source_file", "line_no", "line", file_day(F.col("source_file")).alias("load_day"))
-     .hint("rebalance", "load_day", "source_file")
+    spark = raw.sparkSession
+    lines = raw.select("source_file", "line_no", "line", file_day(F.col("source_file")).alias("load_day"))
+    if path_exists(spark, target):
+        files = lines.select("source_file", "load_day").distinct()
+        days = [row.load_day for row in files.select("load_day").distinct().collect()]
+        same_day = F.lit(False)
+        for day in days:
+            same_day = same_day | F.col("load_day").eqNullSafe(F.lit(day).cast("date"))
+        others = read_landed(spark, target).where(same_day).join(files.select("source_file"), "source_file", "left_anti")
+        lines = lines.unionByName(others)
+    (lines.hint("rebalance", "load_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_day", "source_file").parquet(target))
+     .partitionBy("load_day").parquet(target))
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlake.functions.dates import file_day
 from fleetlake.operators import envelopes as env
@@ -14,7 +13,7 @@ from fleetlake.plans import loads
 from fleetlake.plans.feed import FEED_TABLES_SQL
 from fleetlake.plans.quality import FEED_FIRST_DAY, FEED_LAST_DAY
 from fleetlake.schema import PERIOD_COLUMNS
-from fleetlake.session import apply_defaults, work_dir
+from fleetlake.session import apply_defaults, path_exists, work_dir
 from fleetlake.sources import lake
 
 RUN_LOG_SCHEMA = ("run_id bigint, day date, started_at timestamp, finished_at timestamp, "
@@ -96,11 +95,9 @@ def resume_daily_loads(spark: SparkSession, root: str) -> DataFrame:
 
 def read_checkpoint(spark: SparkSession, path: str) -> dt.datetime | None:
     """The largest landed_at loaded so far (None before the first load)."""
-    try:
-        row = spark.read.schema(CHECKPOINT_SCHEMA).parquet(path).agg(F.max("landed_at")).first()
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
-    return row[0] if row else None
+    return spark.read.schema(CHECKPOINT_SCHEMA).parquet(path).agg(F.max("landed_at")).first()[0]
 
 
 def write_checkpoint(spark: SparkSession, path: str, landed_at: dt.datetime) -> None:
@@ -113,12 +110,6 @@ def new_files(manifest: DataFrame, since: dt.datetime | None) -> DataFrame:
     return latest if since is None else latest.where(F.col("landed_at") > F.lit(since))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, asked of the file system that Spark would read it from."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-
-
 def incremental_load(spark: SparkSession, raw: DataFrame, manifest: DataFrame, out: str,
                      checkpoint_path: str, history: DataFrame | None = None) -> DataFrame:
     """Load the files that landed after the stored checkpoint into their days' partitions.
@@ -152,7 +143,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, manifest: DataFrame, o
 
     file_days = {r.file_day for r in stats.select("file_day").distinct().collect() if r.file_day}
     touched = set(file_days)
-    if file_days and _exists(spark, f"{out}/vehicle") and _exists(spark, f"{out}/operating_period"):
+    if file_days and path_exists(spark, f"{out}/vehicle") and path_exists(spark, f"{out}/operating_period"):
         before = loads.read_lake_table(spark, out, "operating_period").where(loads.on_days(file_days))
         changed = env.period_rows(parsed).unionByName(before.select(*PERIOD_COLUMNS))
         touched |= loads.days_matched(spark, out, changed)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import file_day
 from fleetlake.operators import envelopes as env
-from fleetlake.plans import feed, loads
+from fleetlake.plans import feed, loads, upkeep
 from fleetlake.plans.quality import FEED_FIRST_DAY, FEED_LAST_DAY
 from fleetlake.schema import PERIOD_COLUMNS, VEHICLE, VEHICLE_COLUMNS
 from fleetlake.session import apply_defaults, work_dir
 from fleetlake.sources import lake
 from fleetlake.warehouse import catalog
 
-_BACKFILLS: dict[tuple[str, str], str] = {}
+_BACKFILLS: dict[tuple, str] = {}
 
 
 def _database(spark: SparkSession, purpose: str) -> str:
@@ -37,9 +37,9 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 def backfilled_lake(spark: SparkSession, root: str, first: dt.date = FEED_FIRST_DAY,
                     last: dt.date = FEED_LAST_DAY, shared: bool = True) -> str:
-    """Folder holding the backfill of ``first``..``last``; reused within a session when ``shared``."""
-    key = (root, f"{first}:{last}")
-    if shared and key in _BACKFILLS:
+    """Folder holding the backfill of ``first``..``last``; reused while its inputs stay the same when ``shared``."""
+    key = (first, last, *lake.snapshot(spark, root, "event_lines", "stored_periods")) if shared else ()
+    if key in _BACKFILLS:
         return _BACKFILLS[key]
     apply_defaults(spark)
     out = work_dir(spark, "lake")
@@ -174,6 +174,19 @@ def table_replace(spark: SparkSession, root: str, cleared: dt.date = dt.date(202
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def full_lake(spark: SparkSession, root: str) -> str:
+    """A lake of its own with the raw lines, the three loaded tables and a copy of the stored periods."""
+    out = backfilled_lake(spark, root, shared=False)
+    loads.land_raw(lake.event_lines(spark, root), f"{out}/raw")
+    upkeep.lake_tables(out)["stored_periods"].replace(lake.stored_periods(spark, root).hint("rebalance", "load_day"))
+    return out
+
+
+def offboard_organization(spark: SparkSession, root: str, organization: str = "org-6a7be1b7") -> DataFrame:
+    """A departed customer removed from every table of the lake; rows removed and left per table and day."""
+    return upkeep.remove_organization(spark, full_lake(spark, root), organization)
+
+
 _WINDOW = "TRY_CAST(substr({col}, 1, 10) AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-28'"
 
 LAND_RAW_SQL = """
@@ -242,3 +255,21 @@ FROM operating_period WHERE {_WINDOW.format(col='source_file')} GROUP BY 1, 2
 UNION ALL
 SELECT 'joined', make_date(year, month, day), count(*) FROM bf GROUP BY 1, 2
 """
+
+OFFBOARD_ORGANIZATION_SQL = BACKFILLED_SQL + f"""
+, marked AS (
+  SELECT 'raw' AS table_name, TRY_CAST(substr(source_file, 1, 10) AS DATE) AS day,
+         CASE WHEN CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+              THEN coalesce(lower(line::JSON->>'$.organization_id') = 'org-6a7be1b7', false)
+              ELSE contains(lower(line), 'org-6a7be1b7') END AS goes
+  FROM event_lines
+  UNION ALL SELECT 'vehicle', fd, coalesce(lower(organization_id) = 'org-6a7be1b7', false) FROM wv
+  UNION ALL SELECT 'operating_period', TRY_CAST(substr(source_file, 1, 10) AS DATE),
+                   coalesce(lower(organization_id) = 'org-6a7be1b7', false)
+            FROM operating_period WHERE {_WINDOW.format(col='source_file')}
+  UNION ALL SELECT 'joined', make_date(year, month, day), coalesce(lower(organization_id) = 'org-6a7be1b7', false) FROM bf
+  UNION ALL SELECT 'stored_periods', load_day, coalesce(lower(organization_id) = 'org-6a7be1b7', false) FROM stored_periods
+)
+SELECT table_name, day, count(*) FILTER (WHERE goes) AS n_removed, count(*) FILTER (WHERE NOT goes) AS n_left
+FROM marked GROUP BY 1, 2
+"""

@@ -16,6 +16,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def snapshot(spark: SparkSession, root: str, *names: str) -> tuple:
+    """A key for the present content of tables: it changes when a file is added, dropped or replaced in place.
+
+    Made of each file's path, size and modification time. Only the listing is
+    read, in tasks, and one row comes back however many files there are.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{root.rstrip('/')}/{name}.parquet" for name in names]))
+    each = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return (root, *names, *files.agg(F.count(F.lit(1)), F.sum(each)).first())
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetlake.functions.dates import file_day
 from fleetlake.operators import distance as dist
@@ -22,6 +21,7 @@ from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals
 from fleetlake.operators import periods as per
 from fleetlake.schema import JOINED, JOINED_COLUMNS, PERIOD_COLUMNS, VEHICLE_COLUMNS
+from fleetlake.session import path_exists
 from fleetlake.streaming.feed import on_time, trigger_options
 
 BATCH = "batch_id"
@@ -40,10 +40,9 @@ def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A batch-keyed state table; empty (with its schema) before its first rows arrive."""
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 _V_STATE = ("organization_id string, vehicle_id string, event string, vehicle_at timestamp, "
@@ -300,10 +299,9 @@ def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
     """Windows emitted when the feed was closed, plus those of the stream that they don't replace."""
     cols = ["organization_id", "window_start", "n_events", "n_vehicles"]
     emitted = spark.read.parquet(f"{out}/windows").select(*cols)
-    try:
-        closed = spark.read.parquet(f"{out}/closed").select(*cols)
-    except AnalysisException:
+    if not path_exists(spark, f"{out}/closed"):
         return emitted
+    closed = spark.read.parquet(f"{out}/closed").select(*cols)
     return emitted.join(closed, ["organization_id", "window_start"], "left_anti").select(*cols).unionByName(closed)
 
 
@@ -342,10 +340,9 @@ def _write_version(state: DataFrame, out: str, version: int) -> None:
 
 
 def _latest_version(spark: SparkSession, out: str, below: int | None = None) -> int | None:
-    try:
-        versions = spark.read.schema("version bigint").parquet(f"{out}/versions")
-    except AnalysisException:
+    if not path_exists(spark, f"{out}/versions"):
         return None
+    versions = spark.read.schema("version bigint").parquet(f"{out}/versions")
     if below is not None:
         versions = versions.where(F.col("version") < below)
     return versions.agg(F.max("version")).first()[0]

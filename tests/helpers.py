@@ -11,6 +11,8 @@ TABLES = ("event_lines", "landed_files", "stored_periods", "load_runs")
 
 
 def _norm(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
