@@ -14,6 +14,7 @@ fixed size, where a shared bit likewise only adds phrases to count.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -45,6 +46,9 @@ class Phrases:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros((3, BITS // 64), np.uint64) if bits is None else bits
 
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zlib.compress(self.bits.tobytes(), 1),)  # mostly zeros, and sent with every task
+
     def __or__(self, other: Phrases) -> Phrases:
         return Phrases(self.bits | other.bits)
 
@@ -58,6 +62,10 @@ class Phrases:
         return (self.bits[words - 1][(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _unpacked(packed: bytes) -> Phrases:
+    return Phrases(np.frombuffer(zlib.decompress(packed), np.uint64).reshape(3, -1))
+
+
 def as_bitmaps(hashed: DataFrame) -> Phrases:
     """The phrases of ``hashed`` (words, hash) as bitmaps, which the driver can hold however many there are."""
     at = F.col("hash").bitwiseAND(F.lit(BITS - 1))

@@ -12,7 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ SHARD_BYTES = 4 << 20  # a shard is closed once its payload has this size
 SHARD = ("first_key long, last_key long, n_ids long, payload binary, ends binary, keys binary, "
          "seeds binary, slots binary")
 MEMO_WORDS = 300_000  # words whose ids an encoder remembers
+SLICE_BYTES = 4 << 20  # of text whose new words go to the tokenizer together
 _BUCKET_KEYS = 4
 
 
@@ -141,21 +142,32 @@ class WordEncoder:
         raw, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
         return (raw[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True))
 
-    def encode(self, text: bytes) -> bytes:
-        """Token ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Token ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
         if len(self.memo) > MEMO_WORDS:
             for word in list(islice(self.memo, MEMO_WORDS // 2)):
                 del self.memo[word]
-        new = list(set(words).difference(self.memo))
-        plain = [w for w in new if self.mark and self.mark.encode() not in w]
+        split = [text.split() for text in texts]
+        new = set().union(*split).difference(self.memo)
+        plain = [word for word in new if self.mark and self.mark.encode() not in word]
         if plain:
             self.memo.update(zip(plain, self._encode_all(plain), strict=True))
-        for word in new if len(plain) < len(new) else ():
-            if word not in self.memo:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.memo[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.memo.__getitem__, words))
+        for word in new.difference(self.memo):
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            self.memo[word] = np.array(ids, "<u4").tobytes()
+        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+
+
+def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Texts in order, a few megabytes at a time, nulls as empty ones."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or b"")
+        size += len(held[-1])
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -172,10 +184,10 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
         encoder, end = sent.value, np.array([END_ID], "<u4").tobytes()
         keys, ids, size = [], [], 0
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).fill_null(b"")
-            for key, text in zip(batch.column(0).to_pylist(), texts, strict=True):
+            encoded = chain.from_iterable(map(encoder.encode, _slices(batch.column(1).cast(pa.binary()))))
+            for key, found in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 keys.append(key)
-                ids.append(encoder.encode(text.as_py()) + end)
+                ids.append(found + end)
                 size += len(ids[-1])
                 if size >= SHARD_BYTES:
                     yield _batch([_packed(keys, ids)])

@@ -40,7 +40,7 @@ def test_words_are_forgotten_but_stay_right(tokenizer, monkeypatch):
     encoder, library = token_store.WordEncoder(open(tokenizer, encoding="utf-8").read()), Tokenizer.from_file(tokenizer)
     for i in range(40):
         text = f"some words stay {i} and others{i} go{i}"
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert len(encoder.memo) < 30
 
 
