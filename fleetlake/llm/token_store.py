@@ -116,9 +116,10 @@ def _packed(keys: list[int | None], ids: list[bytes]) -> dict:
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once for each new word.
 
-    Right for tokenizers that never join characters across white space and drop it.
-    New words go to the tokenizer together, with a special token between them
-    that shows where each ends. Sent to the tasks as a broadcast value, an
+    Right for tokenizers that never join characters across white space, drop
+    it, and take a run of ASCII letters for one word. New words go to the tokenizer
+    together. Words of ASCII letters end where a token has the vocabulary's word end;
+    the others have a special token between them. Sent to the tasks as a broadcast value, an
     encoder keeps the words it knows from one task of a worker to the next.
     """
 
@@ -127,20 +128,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [token["content"] for token in json.loads(definition)["added_tokens"] if token["special"]]
+        parts = json.loads(definition)
+        special = [token["content"] for token in parts["added_tokens"] if token["special"]]
         self.mark = special[0] if special else None
+        word_end, ids = parts["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self.ends_word[[i for token, i in ids.items() if word_end and token.endswith(word_end)]] = True
         self.memo: dict[bytes, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.definition,)
 
-    def _encode_all(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of each word; none of them holds the mark."""
-        joined = self.tokenizer.encode_batch_fast([self.mark.join(word.decode() for word in words)], add_special_tokens=False)
+    def _encode_all(self, words: list[bytes], between: str) -> Iterator[bytes]:
+        """The ids of each word; none of them holds ``between``, a space or the mark."""
+        joined = self.tokenizer.encode_batch_fast([between.join(word.decode() for word in words)], add_special_tokens=False)
         ids = np.array(joined[0].ids, "<u4")
-        ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark)), len(ids))
-        raw, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
-        return (raw[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True))
+        if between == " ":
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            starts = np.append(0, ends[:-1])
+        else:
+            ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(between)), len(ids))
+            starts = np.append(0, ends[:-1] + 1)
+        raw = ids.tobytes()
+        return (raw[i:j] for i, j in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
@@ -149,9 +159,11 @@ class WordEncoder:
                 del self.memo[word]
         split = [text.split() for text in texts]
         new = set().union(*split).difference(self.memo)
-        plain = [word for word in new if self.mark and self.mark.encode() not in word]
-        if plain:
-            self.memo.update(zip(plain, self._encode_all(plain), strict=True))
+        plain = [word for word in new if word.isalpha()] if self.ends_word.any() else []
+        other = [word for word in new.difference(plain) if self.mark and self.mark.encode() not in word]
+        for group, between in ((plain, " "), (other, self.mark)):
+            if group:
+                self.memo.update(zip(group, self._encode_all(group, between), strict=True))
         for word in new.difference(self.memo):
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             self.memo[word] = np.array(ids, "<u4").tobytes()
