@@ -120,10 +120,16 @@ def unmatched_vehicle_events(spark: SparkSession, root: str) -> DataFrame:
     return intervals.unmatched_vehicles(env.vehicle_rows(envelopes), env.period_rows(envelopes))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines that reach neither entity table, with reason not_object or unknown_entity."""
+def quarantine_bad_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Raw lines that reach neither entity table, with reason not_object or unknown_entity.
+
+    They are set aside in the folder ``target`` (a fresh one in the shared
+    work area by default), and returned as read back from there.
+    """
     apply_defaults(spark)
-    return env.quarantine(lake.event_lines(spark, root))
+    target = target or work_dir(spark, "quarantine")
+    env.quarantine(lake.event_lines(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def file_days(spark: SparkSession, root: str) -> DataFrame:

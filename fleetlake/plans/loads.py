@@ -31,11 +31,12 @@ from fleetlake.functions.dates import file_day
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals
 from fleetlake.schema import JOINED, JOINED_COLUMNS, PERIOD, PERIOD_COLUMNS, VEHICLE, VEHICLE_COLUMNS
-from fleetlake.session import apply_defaults, path_exists
+from fleetlake.session import apply_defaults, path_exists, work_dir
 from fleetlake.sinks.files import read_dataset, write_dataset
 from fleetlake.sources.raw_files import read_day_files
 
 DAY_PARTS = ("year", "month", "day")
+GROUP_DAYS = 31  # days loaded together
 TABLES = ("vehicle", "operating_period", "joined")
 RAW_SCHEMA = "source_file string, line_no bigint, line string, load_day date"
 
@@ -129,7 +130,7 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _select_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+def select_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     """Raw lines of files named for one of ``days``.
 
     The string range on source_file reaches the Parquet scan as a pushed
@@ -143,7 +144,7 @@ def _select_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
 
 def days_with_files(raw: DataFrame, days: list[dt.date]) -> set[dt.date]:
     """The days among ``days`` that have at least one file (one small aggregate)."""
-    found = _select_days(raw.select("source_file"), days).select("file_day").distinct().collect()
+    found = select_days(raw.select("source_file"), days).select("file_day").distinct().collect()
     return {r.file_day for r in found}
 
 
@@ -203,6 +204,9 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
     period row in the lake, plus ``history``), so the join reads compact
     Parquet rather than parsing JSON again. Repeating a load, or loading
     overlapping ranges, leaves the same tables.
+
+    Long ranges are loaded in groups of days. A group's lines are parsed once,
+    into a table in the shared work folder, so a lost executor costs no second parse.
     """
     apply_defaults(spark)
     days = sorted(set(days))
@@ -214,26 +218,26 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
     if not loaded:
         return LoadReport(loaded, skipped)
     out = out.rstrip("/")
-    envelopes = env.parse_envelopes(_select_days(raw, loaded), keep=["file_day"])
-    envelopes = envelopes.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    groups = [loaded[i:i + GROUP_DAYS] for i in range(0, len(loaded), GROUP_DAYS)]
+    for group in groups:
+        parsed = work_dir(spark, "parsed-days")
+        env.parse_envelopes(select_days(raw, group), keep=["file_day"]).write.parquet(parsed)
+        envelopes = spark.read.parquet(parsed)
         for table, rows, schema in (
                 ("vehicle", env.vehicle_rows(envelopes, ["file_day"]), VEHICLE),
                 ("operating_period", env.period_rows(envelopes, ["file_day"]), PERIOD)):
             written = _overwrite_days(_with_day_parts(rows).drop("file_day"), f"{out}/{table}")
-            _clear_empty_days(spark, f"{out}/{table}", schema, loaded, written)
-    finally:
-        envelopes.unpersist()
+            _clear_empty_days(spark, f"{out}/{table}", schema, group, written)
 
-    vehicles = read_lake_table(spark, out, "vehicle")
-    vehicles = vehicles.where(on_days(loaded))
     periods = read_lake_table(spark, out, "operating_period").select(*PERIOD_COLUMNS)
     if history is not None:
         periods = periods.unionByName(history.select(*PERIOD_COLUMNS))
-    joined = intervals.join_interval(vehicles.select(*VEHICLE_COLUMNS, *DAY_PARTS), periods,
-                                     extra=list(DAY_PARTS))
-    written = _overwrite_days(joined, f"{out}/joined")
-    _clear_empty_days(spark, f"{out}/joined", JOINED, loaded, written)
+    for group in groups:
+        vehicles = read_lake_table(spark, out, "vehicle").where(on_days(group))
+        joined = intervals.join_interval(vehicles.select(*VEHICLE_COLUMNS, *DAY_PARTS), periods,
+                                         extra=list(DAY_PARTS))
+        written = _overwrite_days(joined, f"{out}/joined")
+        _clear_empty_days(spark, f"{out}/joined", JOINED, group, written)
     return LoadReport(loaded, skipped)
 
 

@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.dates import file_day
 from fleetlake.operators import envelopes as env
 from fleetlake.plans import feed, loads, upkeep
 from fleetlake.plans.quality import FEED_FIRST_DAY, FEED_LAST_DAY
@@ -165,9 +164,9 @@ def table_replace(spark: SparkSession, root: str, cleared: dt.date = dt.date(202
         return {"year": d.year, "month": d.month, "day": d.day}
 
     catalog.replace_partition(spark, name, spec(cleared), spark.createDataFrame([], VEHICLE))
-    raw = lake.event_lines(spark, root)
-    day_lines = raw.where(file_day(F.col("source_file")) == F.lit(reloaded))
-    again = env.vehicle_rows(env.parse_envelopes(day_lines)).select(*VEHICLE_COLUMNS)
+    # The range of file names reaches the scan, so other days' row groups are skipped.
+    raw = lake.read_table(spark, root, "event_lines")
+    again = env.vehicle_rows(env.parse_envelopes(loads.select_days(raw, [reloaded]))).select(*VEHICLE_COLUMNS)
     catalog.replace_partition(spark, name, spec(reloaded), again)
     return (spark.table(name)
             .groupBy(F.make_date("year", "month", "day").alias("day"))

@@ -9,7 +9,8 @@
   ``gzip`` for ORC means its zlib codec.
 * CSV files carry a header and standard quoting: quotes are doubled, no
   whitespace is trimmed, and nulls are written as ``\\N`` so that an empty
-  string survives a round trip as an empty string.
+  string survives a round trip as an empty string. A text that is itself
+  ``\\N`` gets one more backslash in front, which reading takes off again.
 * JSON and CSV times keep microseconds and their offset.
 * Partitioned writes rebalance rows on the partition columns first, so that
   each folder gets few files, while adaptive execution splits a partition
@@ -18,19 +19,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+NULL_MARK = "\\N"
+
 CSV_READ_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARK,
     "multiLine": "true", "timestampFormat": TIMESTAMP_FORMAT,
 }
 CSV_WRITE_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
 }
@@ -62,6 +66,16 @@ def _format_defaults(file_format: str, for_write: bool) -> dict[str, str]:
     return {}
 
 
+def _with_marks(df: DataFrame, options: dict[str, str], pattern: str, change: Callable[[Column], Column],
+                skip: Sequence[str] = ()) -> DataFrame:
+    """Change the texts that match ``pattern`` where nulls have their usual mark in CSV."""
+    if options.get("nullValue") != NULL_MARK:
+        return df
+    return df.select(*(
+        F.when(F.col(f"`{f.name}`").rlike(pattern), change(F.col(f"`{f.name}`"))).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType) and f.name not in skip else F.col(f"`{f.name}`") for f in df.schema.fields))
+
+
 def write_dataset(df: DataFrame, path: str, file_format: str = "parquet",
                   partition_columns: Sequence[str] | None = None, mode: str = "errorifexists",
                   compression: str | None = None, **options: str) -> None:
@@ -78,6 +92,8 @@ def write_dataset(df: DataFrame, path: str, file_format: str = "parquet",
     if codec is not None:
         opts["compression"] = codec
     cols = list(partition_columns or [])
+    if file_format.lower() == "csv":
+        df = _with_marks(df, opts, r"^\\+N\z", lambda text: F.concat(F.lit("\\"), text), cols)
     data = df.hint("rebalance", *cols) if cols else df
     writer = data.write.format(file_format).mode(mode).options(**opts)
     if cols:
@@ -97,4 +113,7 @@ def read_dataset(spark: SparkSession, path: str, file_format: str = "parquet",
     reader = spark.read.format(file_format).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    if file_format.lower() == "csv":
+        df = _with_marks(df, opts, r"^\\{2,}N\z", lambda text: F.substring(text, 2, 2**31 - 1))
+    return df
