@@ -94,8 +94,3 @@ JOINED = T.StructType([
 VEHICLE_COLUMNS = VEHICLE.fieldNames()
 PERIOD_COLUMNS = PERIOD.fieldNames()
 JOINED_COLUMNS = JOINED.fieldNames()
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for readers that take one."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
