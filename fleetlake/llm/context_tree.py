@@ -331,7 +331,8 @@ def answers(counted: DataFrame, known: DataFrame) -> DataFrame:
             .repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(look_up, "chunk long, bucket int, found binary"))
 
 
-def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id",), name: str = "scores") -> DataFrame:
+def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id",), name: str = "scores",
+               from_files: bool = False) -> DataFrame:
     """The ``keep`` columns of ``docs`` and a struct ``name``, learned from rows whose column ``training`` is true.
 
     ``score`` is the log10 probability of the text in lower case with single
@@ -341,9 +342,14 @@ def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id"
     training; ``train_tokens`` counts all of training. Null texts are empty
     ones, each row is scored on its own, and without training rows all words
     are unknown.
+
+    Rows are numbered by their place, twice. That gives the same numbers only
+    for rows that come straight ``from_files``; others are stored first.
     """
     row = free_name(docs, "row")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    if not from_files:
+        numbered = stored(numbered, "numbered-texts")
     counted = stored(key_counts(numbered, row, training), "key-counts")
     totals = stored(bucket_totals(counted), "key-totals")
     words = totals.where(F.col("bucket") >= WORDS)
@@ -394,6 +400,6 @@ def add_scores(docs: DataFrame, training: str, keep: tuple[str, ...] = ("doc_id"
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Code length of every document, beside its probability under single-word frequencies; both learn from four fifths of the ids."""
     docs = documents(spark, root).select("doc_id", "text", (~held_out(1)).alias("training"))
-    return add_scores(docs, "training", ("doc_id", "training")).select(
+    return add_scores(docs, "training", ("doc_id", "training"), from_files=True).select(
         "doc_id", (~F.col("training")).alias("held_out"), "scores.n_tokens", "scores.n_known", "scores.train_tokens",
         F.col("scores.base").alias("base_score"), "scores.score", "scores.bits_per_byte")

@@ -186,3 +186,9 @@ def test_empty_tables_stay_empty(spark):
     for operator in (quality_rules.good_documents, line_dedup.drop_repeated_lines, simhash.one_of_each_group):
         assert operator(empty).count() == 0
     assert context_tree.add_scores(empty.withColumn("training", F.lit(True)), "training").count() == 0
+
+
+def test_shuffled_texts_all_get_their_scores(spark):
+    docs = spark.range(4_000).selectExpr("id doc_id", "repeat(concat(sha2(cast(id as string), 256), ' word '), 12) text", "id % 2 = 0 training")
+    found = context_tree.add_scores(docs.repartition("doc_id"), "training").select("doc_id", "scores.n_tokens").collect()
+    assert sorted(r.doc_id for r in found) == list(range(4_000)) and {r.n_tokens for r in found} == {25}
