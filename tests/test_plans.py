@@ -34,7 +34,7 @@ def test_small_period_side_is_broadcast(spark, small):
 
 def test_day_selection_reaches_the_scan(spark, small):
     raw = lake.event_lines(spark, small)
-    selected = loads._select_days(raw, [dt.date(2024, 3, 5), dt.date(2024, 3, 6)])
+    selected = loads.select_days(raw, [dt.date(2024, 3, 5), dt.date(2024, 3, 6)])
     plan = selected._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), GreaterThanOrEqual(source_file,2024-03-05)" in plan
 

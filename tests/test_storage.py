@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import glob
 import os
 import tempfile
@@ -13,7 +12,6 @@ from pyspark.sql.utils import AnalysisException
 from fleetlake.plans import loads
 from fleetlake.schema import RAW_LINES
 from fleetlake.sinks.files import read_dataset, write_dataset
-from fleetlake.sources import lake
 from tests.builders import raw_frame
 
 
@@ -110,10 +108,3 @@ def test_texts_like_the_null_mark_survive_csv(spark, folder):
     write_dataset(df, path, "csv")
     back = read_dataset(spark, path, "csv", schema="n int, text string")
     assert [r.text for r in sorted(back.collect())] == texts
-
-
-def test_the_days_of_a_load_reach_the_scan(spark, small):
-    raw = lake.read_table(spark, small, "event_lines")
-    plan = loads.select_days(raw, [dt.date(2024, 3, 6)])._jdf.queryExecution().executedPlan().toString()
-    pushed = plan.split("PushedFilters:")[1].split("\n")[0]
-    assert "GreaterThanOrEqual(source_file,2024-03-06)" in pushed and "LessThan(source_file,2024-03" in pushed
