@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import file_day
@@ -45,6 +45,30 @@ def late_arrivals(envelopes: DataFrame) -> DataFrame:
                     F.datediff("file_day", "event_day").cast("int").alias("lag_days"), "n_events"))
 
 
+def day_completeness(events: DataFrame, landings: DataFrame) -> DataFrame:
+    """When 90 %, 99 % and all events of each UTC day had arrived.
+
+    ``events`` has digest (equal for deliveries of one event), source_file and
+    at; ``landings`` one row per file (see ``latest_landings``). An event
+    arrives with the first of its files; one whose files never landed is left
+    out. Columns: day, n_events, ready_90_at, ready_99_at, ready_at.
+
+    Events are counted by arrival time first, so the running total of a day
+    goes over its files' arrivals, not over its events.
+    """
+    arrived = (events.where(F.col("at").isNotNull()).join(landings.select("source_file", "landed_at"), "source_file")
+               .groupBy("digest", F.to_date("at").alias("day")).agg(F.min("landed_at").alias("arrived_at"))
+               .groupBy("day", "arrived_at").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("day")
+    counted = arrived.select("day", "arrived_at", F.sum("n").over(w).alias("n_events"), F.sum("n").over(w.orderBy("arrived_at")).alias("so_far"))
+
+    def ready(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("n_events") * percent, F.col("arrived_at")))
+
+    return counted.groupBy("day", "n_events").agg(
+        ready(90).alias("ready_90_at"), ready(99).alias("ready_99_at"), ready(100).alias("ready_at"))
+
+
 def top_level_drift(raw: DataFrame) -> DataFrame:
     """Top-level keys outside the declared envelope, counted per file day.
 

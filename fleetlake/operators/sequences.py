@@ -28,6 +28,13 @@ def time_segment(ts: Column, seconds: int = SEGMENT_SECONDS) -> Column:
     return F.coalesce(bucket, F.lit(-(2 ** 62)).cast("bigint"))
 
 
+def with_previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                           prefix: str = "prev_") -> DataFrame:
+    """As :func:`with_previous`, from one window over each whole group: for groups that stay small, such as a vehicle's day."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumns({prefix + v: F.lag(v).over(w) for v in values})
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                   segment: Column | None = None, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<v>`` for each of ``values``: the value of the row before, in ``order``.

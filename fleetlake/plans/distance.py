@@ -11,6 +11,7 @@ from fleetlake.operators import distance as dist
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import intervals, tracks
 from fleetlake.plans import feed
+from fleetlake.plans.periods import MERGED_PERIODS_SQL, live
 from fleetlake.session import work_dir
 from fleetlake.sinks.geojson import read_geojson, write_geojson
 from fleetlake.sources import lake
@@ -86,6 +87,11 @@ def vehicle_daily_distance(spark: SparkSession, root: str) -> DataFrame:
     return dist.daily_vehicle_distance(feed.vehicles(spark, root))
 
 
+def distance_outside_periods(spark: SparkSession, root: str) -> DataFrame:
+    """How far each vehicle drives while its organization runs no operating period, beside the distance during periods."""
+    return dist.distance_by_coverage(feed.vehicles(spark, root), live(spark, root))
+
+
 def top_vehicles_by_distance(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` vehicles of each organization that travelled farthest over the whole feed.
 
@@ -187,3 +193,35 @@ SELECT organization_id, op_id, vehicle_id, count(*) AS n_points, list([lng, lat]
 FROM points WHERE lat_before IS NULL OR lat <> lat_before OR lng <> lng_before
 GROUP BY ALL HAVING count(*) > 1
 """
+
+# Every leg against the merged stretches that meet it.
+DISTANCE_OUTSIDE_PERIODS_SQL = MERGED_PERIODS_SQL + """
+, valid AS (SELECT organization_id, start, finish FROM merged WHERE start <= finish)
+, reached AS (
+  SELECT *, max(finish) OVER (PARTITION BY organization_id ORDER BY start, finish ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM valid
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE reach IS NULL OR start > reach)
+            OVER (PARTITION BY organization_id ORDER BY start, finish ROWS UNBOUNDED PRECEDING) AS stretch FROM reached
+), stretches AS (SELECT organization_id, stretch, min(start) AS s, max(finish) AS e FROM numbered GROUP BY ALL)
+, reports AS (
+  SELECT organization_id, vehicle_id, CAST(vehicle_at AS DATE) AS day, vehicle_at, lat, lng,
+         lag(vehicle_at) OVER w AS prev_at, lag(lat) OVER w AS prev_lat, lag(lng) OVER w AS prev_lng, row_number() OVER w AS place
+  FROM vehicle WHERE organization_id IS NOT NULL AND vehicle_id IS NOT NULL AND vehicle_at IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL
+  WINDOW w AS (PARTITION BY organization_id, vehicle_id, CAST(vehicle_at AS DATE)
+               ORDER BY location_at NULLS FIRST, vehicle_at, lat, lng)
+), daily_legs AS (
+  SELECT organization_id, vehicle_id, day, place, least(vehicle_at, prev_at) AS a, greatest(vehicle_at, prev_at) AS b,
+         CASE WHEN prev_lat IS NOT NULL THEN CAST(round(12742017.6 * asin(sqrt(least(1.0,
+           pow(sin(radians(lat - prev_lat) / 2), 2)
+           + cos(radians(prev_lat)) * cos(radians(lat)) * pow(sin(radians(lng - prev_lng) / 2), 2)))) * 1000) AS BIGINT) END AS mm
+  FROM reports
+), met AS (
+  SELECT l.organization_id, vehicle_id, day, place, mm, count(s) AS n, coalesce(bool_or(s <= a AND b <= e), false) AS inside
+  FROM daily_legs l LEFT JOIN stretches t ON l.organization_id = t.organization_id AND t.s <= l.b AND t.e >= l.a GROUP BY ALL
+)
+SELECT organization_id, vehicle_id, day, CAST(coalesce(sum(mm) FILTER (WHERE inside), 0) AS BIGINT) AS inside_mm,
+       CAST(coalesce(sum(mm) FILTER (WHERE n = 0), 0) AS BIGINT) AS outside_mm,
+       CAST(coalesce(sum(mm) FILTER (WHERE n > 0 AND NOT inside), 0) AS BIGINT) AS partly_mm
+FROM met GROUP BY ALL
+"""

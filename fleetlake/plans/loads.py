@@ -241,6 +241,24 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
     return LoadReport(loaded, skipped)
 
 
+def due_tables(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date],
+               history: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The rows that loading ``days`` into an empty lake would leave in each table, without touching any lake.
+
+    The lines are parsed once, into a table in the shared work folder.
+    """
+    parsed = work_dir(spark, "due-days")
+    env.parse_envelopes(select_days(raw, sorted(set(days))), keep=["file_day"]).write.parquet(parsed)
+    envelopes = spark.read.parquet(parsed)
+    vehicles, periods = (_with_day_parts(rows).drop("file_day") for rows in (
+        env.vehicle_rows(envelopes, ["file_day"]), env.period_rows(envelopes, ["file_day"])))
+    known = periods.select(*PERIOD_COLUMNS)
+    if history is not None:
+        known = known.unionByName(history.select(*PERIOD_COLUMNS))
+    return {"vehicle": vehicles, "operating_period": periods,
+            "joined": intervals.join_interval(vehicles, known, extra=list(DAY_PARTS))}
+
+
 def backfill(spark: SparkSession, raw: DataFrame, first: dt.date, last: dt.date, out: str,
              history: DataFrame | None = None) -> LoadReport:
     """Load every file day from ``first`` to ``last`` (see :func:`load_days`)."""

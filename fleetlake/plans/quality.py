@@ -11,6 +11,7 @@ from fleetlake.functions.dates import date_key, file_day, partition_date
 from fleetlake.operators import envelopes as env
 from fleetlake.operators import quality
 from fleetlake.plans import feed
+from fleetlake.schema import PERIOD_TAG, VEHICLE_TAG
 from fleetlake.session import apply_defaults
 from fleetlake.sources import lake
 
@@ -31,6 +32,14 @@ def dedup_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_lines(_objects(spark, root))
 
 
+def day_ready_times(spark: SparkSession, root: str) -> DataFrame:
+    """When 90 %, 99 % and all of each day's events had arrived, to choose the hour of the daily load."""
+    apply_defaults(spark)
+    lines = lake.event_lines(spark, root).select("source_file", "line", F.sha2("line", 256).alias("digest"))
+    events = env.parse_envelopes(lines, ["source_file", "digest"]).where(F.col("on").isin(VEHICLE_TAG, PERIOD_TAG))
+    return quality.day_completeness(events, lake.latest_landings(lake.landed_files(spark, root)))
+
+
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     """Events carried by a file of another day than their own event time, per day pair."""
     return quality.late_arrivals(feed.parse_envelopes(spark, root))
@@ -231,3 +240,15 @@ UNION ALL
 SELECT file_day, 'plain', CAST(year(file_day) AS VARCHAR), CAST(month(file_day) AS VARCHAR),
        CAST(day(file_day) AS VARCHAR), file_day FROM d
 """
+
+DAY_READY_TIMES_SQL = feed.FEED_TABLES_SQL + """
+, landed AS (SELECT source_file, max(landed_at) AS landed_at FROM landed_files GROUP BY source_file)
+, arrived AS (
+  SELECT r.line, CAST(e."at" AS DATE) AS day, min(timezone('UTC', landed_at)) AS arrived_at
+  FROM envelopes e JOIN event_lines r USING (source_file, line_no) JOIN landed USING (source_file)
+  WHERE e."on" IN ('vehicle', 'operating_period') AND e."at" IS NOT NULL GROUP BY ALL
+)
+SELECT day, count(*) AS n_events, quantile_disc(arrived_at, 0.9) AS ready_90_at,
+       quantile_disc(arrived_at, 0.99) AS ready_99_at, max(arrived_at) AS ready_at
+FROM arrived GROUP BY day
+"""
