@@ -2,8 +2,9 @@
 
 Each run of name, number or unit words becomes one typed placeholder, each
 other word its plain lower-case form, and windows of five such terms are hashed;
-an item with fewer terms is one window of its own length. Documents whose windows meet those of
-an item in the same order are aligned with it; an item counts as leaked if at
+an item with fewer terms is one window of its own length. Spark joins the
+windows of all texts with those of all items by hash, which gives the items
+that a text may hold. These are aligned with the text: an item counts as leaked if at
 least four fifths of its windows are found and the words behind the
 placeholders change consistently: one value of the item stands for one value
 in the document.
@@ -11,21 +12,24 @@ in the document.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import documents, free_name, measured
+from fleetlake.llm.text import documents, free_name, measured, stored
 from fleetlake.sources.lake import read_table
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
-ITEMS_AT_ONCE = 20_000  # items sent to the tasks in one pass; more items take more passes
+FILTER_BITS = 1 << 27  # size of the bitmap that turns most windows of the texts away before the join: 16 MB
+_BLOCK_BITS = 1 << 15  # bits that one bitmap of Spark's holds
 UNITS = frozenset((
     "mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l ms s sec min h hr hrs "
     "inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -86,6 +90,12 @@ def _windows(values: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def _own_windows(values: np.ndarray) -> tuple[int, np.ndarray]:
+    """The width of an item's windows, and their hashes; none without terms."""
+    width = min(WINDOW_WORDS, len(values))
+    return width, _windows(values, width) if width else np.zeros(0, np.uint64)
+
+
 def _value(words: list[bytes], starts: np.ndarray, term: int) -> tuple[str, frozenset[str]]:
     """A term's placeholder, and its value: the words of a name, any of which may stand for it, else the whole."""
     run = [word.decode("utf-8", "replace") for word in words[starts[term]:starts[term + 1]]]
@@ -95,18 +105,17 @@ def _value(words: list[bytes], starts: np.ndarray, term: int) -> tuple[str, froz
 
 
 class Templates:
-    """The template windows of some benchmark items, sorted by hash."""
+    """The template windows of the items that a text may hold, sorted by hash."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        hashes = _WordHashes()
+    def __init__(self, items: list[tuple[int, str]], hashes: _WordHashes):
         self.ids = [item for item, _ in items]
         self.words = [(text or "").encode().split() for _, text in items]
         terms = [_terms(words, hashes) for words in self.words]
         self.starts = [starts for _, starts in terms]
-        widths = [min(WINDOW_WORDS, len(values)) for values, _ in terms]
-        self.widths = sorted({*widths} - {0})
+        own = [_own_windows(values) for values, _ in terms]
+        self.widths = sorted({width for width, _ in own} - {0})
         self.only_values = [bool(len(values)) and bool(np.isin(values, _TYPED).all()) for values, _ in terms]
-        found = [_windows(values, width) if width else np.zeros(0, np.uint64) for (values, _), width in zip(terms, widths, strict=True)]
+        found = [windows for _, windows in own]
         self.sizes = [len(windows) for windows in found]
         keys = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(keys, kind="stable")
@@ -133,11 +142,15 @@ class Templates:
 
     def _holds(self, item: int, shifts: dict[int, set[int]], words: list[bytes], ends: np.ndarray) -> bool:
         """Words added to or left out of the copy shift the alignment a little, so near shifts count together."""
-        slack = self.sizes[item] // 5
-        for shift in shifts:
-            near = {p: s for s in sorted(shifts, key=lambda s: -abs(s - shift)) if abs(s - shift) <= slack
-                    for p in shifts[s]}
-            if len(near) >= MIN_SHARE * self.sizes[item] and self._consistent(item, near, words, ends):
+        slack, least = self.sizes[item] // 5, MIN_SHARE * self.sizes[item]
+        order = sorted(shifts)
+        so_far = [0, *accumulate(len(shifts[s]) for s in order)]
+        for shift in order:
+            low, high = bisect_left(order, shift - slack), bisect_right(order, shift + slack)
+            if so_far[high] - so_far[low] < least:
+                continue
+            near = {p: s for s in sorted(order[low:high], key=lambda s: -abs(s - shift)) for p in shifts[s]}
+            if len(near) >= least and self._consistent(item, near, words, ends):
                 return True
         return False
 
@@ -167,35 +180,95 @@ class Templates:
         return True
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items in portions of bounded size."""
-    portion: list[tuple[int, str]] = []
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        portion.append((row.item_id, row.text))
-        if len(portion) == ITEMS_AT_ONCE:
-            yield portion
-            portion = []
-    if portion:
-        yield portion
+def telling_windows(items: DataFrame) -> DataFrame:
+    """The rarer half of each item's windows: item, window, width, n (places in the item), and how many places are ``needed``.
+
+    An item counts as found if at most ``missing`` of its windows lack, so of any
+    ``2 * missing + 2`` of them ``missing + 2`` are there. Taking the rarest leaves
+    the phrases that many items share out of the join. ``items`` has item and text.
+    """
+    def measure(texts: list[bytes]) -> list[list]:
+        hashes = _WordHashes()
+        own = [_own_windows(_terms(text.split(), hashes)[0]) for text in texts]
+        return [[windows.view(np.int64).tolist() for _, windows in own], [width for width, _ in own]]
+
+    windows = stored(measured(items, "own", "windows array<long>, width int", measure, ("item",)).select(
+        "item", F.size("own.windows").alias("size"), "own.width", F.explode("own.windows").alias("window")), "item-windows")
+    times = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times"))
+    missing = (F.col("size") - F.ceil(F.col("size") * F.lit(MIN_SHARE))).cast("int")
+    taken = F.least("size", 2 * missing + 2)
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("times", "window"))
+    return (windows.join(times, "window").withColumn("rank", rank).where(F.col("rank") <= taken)
+            .groupBy("item", "window", "width", (taken - missing).alias("needed")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def _bitmap(windows: DataFrame) -> np.ndarray:
+    """A bit for each value that the low bits of a ``window`` take, as bytes; its size does not depend on the data."""
+    place = F.col("window").bitwiseAND(FILTER_BITS - 1)
+    blocks = windows.groupBy(F.floor(place / _BLOCK_BITS).alias("block")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(_BLOCK_BITS - 1)).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // _BLOCK_BITS, _BLOCK_BITS // 8), np.uint8)
+    for block, found in blocks:
+        bits[block] = np.frombuffer(found, np.uint8)
+    return bits.ravel()
+
+
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(key, item) for each of the ``texts`` (key, text) that has enough of an item's telling windows."""
+    telling = stored(telling_windows(items), "telling-windows")
+    widths = [row.width for row in telling.select("width").distinct().collect()]  # five at most
+    sent = texts.sparkSession.sparkContext.broadcast(_bitmap(telling))
+
+    def measure(batch: list[bytes]) -> list[list]:
+        bits, hashes, last, result = sent.value, _WordHashes(), np.uint64(FILTER_BITS - 1), []
+        for text in batch:
+            values = _terms(text.split(), hashes)[0]
+            windows = np.concatenate([np.zeros(0, np.uint64), *(_windows(values, width) for width in widths)])
+            place = (windows & last).astype(np.int64)
+            result.append(np.unique(windows[(bits[place >> 3] >> (place & 7) & 1).astype(bool)]).view(np.int64).tolist())
+        return [result]
+
+    # Equal texts have equal windows, so one row stands for all copies.
+    met = (measured(texts, "own", "windows array<long>", measure, ("key",)).where(F.size("own.windows") > 0)
+           .groupBy("key").agg(F.first("own.windows").alias("windows")))
+    return (met.select("key", F.explode("windows").alias("window")).join(telling, "window")
+            .groupBy("key", "item", "needed").agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("needed")).select("key", "item"))
+
+
+def leaks_by_text(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(key, item_ids) for the ``texts`` (key, text) that hold benchmark items; equal texts have equal keys."""
+    items = (benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
+             .withColumn("item", F.sha2(F.concat_ws(" ", "item_id", "text"), 256)))
+    possible = (_candidates(texts, items).join(items, "item").groupBy("key")
+                .agg(F.collect_list(F.struct("item_id", "text")).alias("items")))
+    possible = stored(possible, "possible-leaks")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            keys, texts, items = batch.columns
+            found = [Templates([(item["item_id"], item["text"]) for item in own], hashes).leaked(text.encode(), hashes)
+                     for text, own in zip(texts.to_pylist(), items.to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.list_(pa.int64()))], names=["key", "item_ids"])
+
+    aligned = texts.join(possible, "key").select("key", "text", "items").mapInArrow(align, "key string, item_ids array<long>")
+    return stored(aligned.where(F.size("item_ids") > 0).groupBy("key").agg(F.first("item_ids").alias("item_ids")), "leaks")
 
 
 def add_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` and a struct ``name`` whose ``item_ids`` lists the items found in the text.
 
-    Items without words, and null or empty texts, match nothing.
+    Items without words or id, and null or empty texts, match nothing, and
+    empty tables give no leaks. Equal texts have equal leaks, whatever their
+    ids; an item that the benchmark repeats counts once.
     """
-    lists, result = [], docs
-    columns = tuple(dict.fromkeys((*keep, "text")))
-    for items in _passes(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(Templates([i for i in items if i[0] is not None]))
-        lists.append(free_name(result, f"{name}_{len(lists)}"))
-
-        def measure(texts: list[bytes], sent=sent) -> list:
-            hashes = _WordHashes()
-            return [[sent.value.leaked(text, hashes) for text in texts]]
-        result = measured(result, lists[-1], "item_ids array<long>", measure, (*columns, *lists[:-1]))
-    found = F.flatten(F.array(*(F.col(f"{c}.item_ids") for c in lists))) if lists else F.expr("cast(array() as array<long>)")
-    return result.select(*(f"`{c}`" for c in keep), F.struct(found.alias("item_ids")).alias(name))
+    key = free_name(docs, "text_hash")
+    hashed = F.sha2("text", 256)
+    found = leaks_by_text(docs.select(hashed.alias("key"), "text").where(F.col("text").isNotNull()), benchmark)
+    ids = free_name(docs, "found_items")
+    joined = docs.withColumn(key, hashed).join(found.withColumnsRenamed({"key": key, "item_ids": ids}), key, "left")
+    none = F.expr("cast(array() as array<long>)")
+    return joined.select(*(f"`{c}`" for c in keep), F.struct(F.coalesce(ids, none).alias("item_ids")).alias(name))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
