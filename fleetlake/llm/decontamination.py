@@ -30,6 +30,7 @@ WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 FILTER_BITS = 1 << 27  # size of the bitmap that turns most windows of the texts away before the join: 16 MB
 _BLOCK_BITS = 1 << 15  # bits that one bitmap of Spark's holds
+SENT_TEXTS = 500_000  # hashes of leaking texts sent to all tasks; with more, the documents are shuffled to them
 UNITS = frozenset((
     "mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l ms s sec min h hr hrs "
     "inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -213,9 +214,8 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """(key, item) for each of the ``texts`` (key, text) that has enough of an item's telling windows."""
-    telling = stored(telling_windows(items), "telling-windows")
+def _texts_met(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """(key, text, windows) for each of the ``texts`` (key, text) that has a telling window; most texts have none."""
     widths = [row.width for row in telling.select("width").distinct().collect()]  # five at most
     sent = texts.sparkSession.sparkContext.broadcast(_bitmap(telling))
 
@@ -228,20 +228,21 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
             result.append(np.unique(windows[(bits[place >> 3] >> (place & 7) & 1).astype(bool)]).view(np.int64).tolist())
         return [result]
 
-    # Equal texts have equal windows, so one row stands for all copies.
-    met = (measured(texts, "own", "windows array<long>", measure, ("key",)).where(F.size("own.windows") > 0)
-           .groupBy("key").agg(F.first("own.windows").alias("windows")))
-    return (met.select("key", F.explode("windows").alias("window")).join(telling, "window")
-            .groupBy("key", "item", "needed").agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("needed")).select("key", "item"))
+    met = measured(texts, "own", "windows array<long>", measure, ("key", "text")).where(F.size("own.windows") > 0)
+    return stored(met.select("key", "text", "own.windows"), "texts-met")
 
 
 def leaks_by_text(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(key, item_ids) for the ``texts`` (key, text) that hold benchmark items; equal texts have equal keys."""
     items = (benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
              .withColumn("item", F.sha2(F.concat_ws(" ", "item_id", "text"), 256)))
-    possible = (_candidates(texts, items).join(items, "item").groupBy("key")
-                .agg(F.collect_list(F.struct("item_id", "text")).alias("items")))
-    possible = stored(possible, "possible-leaks")
+    telling = stored(telling_windows(items), "telling-windows")
+    met = _texts_met(texts, telling)
+    # Equal texts have equal windows, so one row stands for all copies.
+    windows = met.groupBy("key").agg(F.first("windows").alias("windows")).select("key", F.explode("windows").alias("window"))
+    found = (windows.join(telling, "window").groupBy("key", "item", "needed").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= F.col("needed")))
+    possible = found.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -251,10 +252,15 @@ def leaks_by_text(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
                      for text, own in zip(texts.to_pylist(), items.to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.list_(pa.int64()))], names=["key", "item_ids"])
 
-    aligned = texts.join(possible, "key").select("key", "text", "items").mapInArrow(align, "key string, item_ids array<long>")
+    aligned = met.join(possible, "key").select("key", "text", "items").mapInArrow(align, "key string, item_ids array<long>")
     return stored(aligned.where(F.size("item_ids") > 0).groupBy("key").agg(F.first("item_ids").alias("item_ids")), "leaks")
 
 
+def _sent(found: DataFrame) -> DataFrame:
+    """``found``, to be sent to all tasks of a join if it has at most SENT_TEXTS rows."""
+    return F.broadcast(found) if found.count() <= SENT_TEXTS else found
+
+
 def add_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` and a struct ``name`` whose ``item_ids`` lists the items found in the text.
 
@@ -266,7 +272,7 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", keep:
     hashed = F.sha2("text", 256)
     found = leaks_by_text(docs.select(hashed.alias("key"), "text").where(F.col("text").isNotNull()), benchmark)
     ids = free_name(docs, "found_items")
-    joined = docs.withColumn(key, hashed).join(found.withColumnsRenamed({"key": key, "item_ids": ids}), key, "left")
+    joined = docs.withColumn(key, hashed).join(_sent(found.withColumnsRenamed({"key": key, "item_ids": ids})), key, "left")
     none = F.expr("cast(array() as array<long>)")
     return joined.select(*(f"`{c}`" for c in keep), F.struct(F.coalesce(ids, none).alias("item_ids")).alias(name))
 
