@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from fleetlake.plans import loads
+from fleetlake.plans import loads, storage
 from fleetlake.schema import RAW_LINES
 from fleetlake.sinks.files import read_dataset, write_dataset
 from tests.builders import raw_frame
@@ -108,3 +108,13 @@ def test_texts_like_the_null_mark_survive_csv(spark, folder):
     write_dataset(df, path, "csv")
     back = read_dataset(spark, path, "csv", schema="n int, text string")
     assert [r.text for r in sorted(back.collect())] == texts
+
+
+def test_rows_are_compared_without_shuffling_them(spark):
+    rows = spark.createDataFrame([("a", None, 0.0), ("a", None, 0.0), (None, "a", 1.5), ("b", "", None)], "x string, y string, z double")
+    assert storage.same_rows(rows, rows.repartition(3).select("z", "y", "x"))
+    for other in ([("a", None, 0.0), (None, "a", 1.5), (None, "a", 1.5), ("b", "", None)],  # repeats differ
+                  [("a", None, 0.0), (None, "a", 0.0), (None, "a", 1.5), ("b", "", None)],  # a null in another column
+                  [("a", None, 0.0), ("a", None, 0.0), (None, "a", 1.5), ("b", None, None)]):
+        assert not storage.same_rows(rows, spark.createDataFrame(other, rows.schema))
+    assert tuple(storage.content(rows.limit(0))) == (0, None, None)
