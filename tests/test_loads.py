@@ -177,3 +177,23 @@ def test_a_load_that_raises_is_recorded_as_failed(spark, tmp_path, monkeypatch):
         runs.resume(spark, None, log, str(tmp_path / "lake"), dt.date(2024, 3, 1), dt.date(2024, 3, 2))
     found = spark.read.parquet(log).select("day", "status", "message").collect()
     assert sorted(map(tuple, found)) == [(dt.date(2024, 3, d), "failed", "disk full") for d in (1, 2)]
+
+
+def test_pairs_are_written_where_vehicles_are_read(spark, tmp_path, monkeypatch):
+    plans, write = {}, loads._overwrite_days
+
+    def recorded(df, path, **how):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString(), how
+        return write(df, path, **how)
+
+    monkeypatch.setattr(loads, "_overwrite_days", recorded)
+    raw = raw_frame(spark, [("2024-03-01-00-000.json", period_line("org-a", "op_1", "2024-03-01T09:00:00Z", "2024-03-01T11:00:00Z")),
+                            ("2024-03-01-00-000.json", vehicle_line("org-a", "v1", "2024-03-01T10:00:00Z", 1.0, 2.0))])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for periods too many to be sent unasked
+    try:
+        loads.backfill(spark, raw, dt.date(2024, 3, 1), dt.date(2024, 3, 1), str(tmp_path / "lake"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan, how = plans["joined"]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and how == {"by_day": True}
+    assert loads.joined_with_days(spark, str(tmp_path / "lake")).count() == 1
