@@ -12,13 +12,13 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetlake.llm.text import documents
 from fleetlake.session import work_dir
@@ -27,10 +27,28 @@ END_ID = 2
 SHARD_BYTES = 4 << 20  # a shard is closed once its payload has this size
 SHARD = ("first_key long, last_key long, n_ids long, payload binary, ends binary, keys binary, "
          "seeds binary, slots binary")
-MEMO_WORDS = 300_000  # words whose ids an encoder remembers
+MEMO_WORDS = 300_000  # words and parts of words whose ids an encoder remembers
 SLICE_BYTES = 4 << 20  # of text whose new words go to the tokenizer together
 _BUCKET_KEYS = 4
 
+# How a tokenizer file says that texts are composed, lower-cased and split into runs of letters, digits and runs of signs.
+LOWERED = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PARTS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+# What each byte of a word is. Apostrophes can start a part of letters and signs, so they are odd too, like
+# all characters but those of ASCII and the letters from \u00c0 to \u00ff.
+_LETTER, _SIGN, _DIGIT, _ODD = range(4)
+_KINDS = np.full(256, _ODD, np.uint8)
+_KINDS[33:127] = _SIGN
+_KINDS[48:58] = _DIGIT
+_KINDS[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), 0xC3]] = _LETTER
+_KINDS[ord("'")] = _ODD
+_BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
+
 
 def _mixed(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of ``keys`` for each seed."""
@@ -114,13 +132,14 @@ def _packed(keys: list[int | None], ids: list[bytes]) -> dict:
 
 
 class WordEncoder:
-    """Encodes texts word by word, asking the tokenizer once for each new word.
-
-    Right for tokenizers that never join characters across white space, drop
-    it, and take a run of ASCII letters for one word. New words go to the tokenizer
-    together. Words of ASCII letters end where a token has the vocabulary's word end;
-    the others have a special token between them. Sent to the tasks as a broadcast value, an
-    encoder keeps the words it knows from one task of a worker to the next.
+    """Encodes texts through their distinct words, asking the tokenizer once for each new part of a word.
+
+    Right for tokenizers that never join characters across white space and drop
+    it. Where the tokenizer also normalizes and splits as :data:`LOWERED` and
+    :data:`PARTS` say, words of common Latin characters are lower-cased and split here,
+    all at once, and only their new parts go to the tokenizer's model. Other words go through the
+    whole tokenizer, with a special token between them. Sent to the tasks as a broadcast value, an
+    encoder keeps what it knows from one task of a worker to the next.
     """
 
     def __init__(self, definition: str):
@@ -131,43 +150,95 @@ class WordEncoder:
         parts = json.loads(definition)
         special = [token["content"] for token in parts["added_tokens"] if token["special"]]
         self.mark = special[0] if special else None
-        word_end, ids = parts["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        word_end, ids = parts["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(ids.values()) + 1, bool)
         self.ends_word[[i for token, i in ids.items() if word_end and token.endswith(word_end)]] = True
+        self.kinds = _KINDS.copy()
+        if not word_end or parts["normalizer"] != LOWERED or parts["pre_tokenizer"] != PARTS:
+            self.kinds[:] = _ODD
+        self.kinds[[token["content"].encode()[0] for token in parts["added_tokens"]]] = _ODD
+        self.odd = bytes(np.flatnonzero(self.kinds == _ODD).tolist())
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.memo: dict[bytes, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.definition,)
 
-    def _encode_all(self, words: list[bytes], between: str) -> Iterator[bytes]:
-        """The ids of each word; none of them holds ``between``, a space or the mark."""
-        joined = self.tokenizer.encode_batch_fast([between.join(word.decode() for word in words)], add_special_tokens=False)
-        ids = np.array(joined[0].ids, "<u4")
-        if between == " ":
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of parts of words, and of whole odd words."""
+        plain = [part for part in new if len(part.translate(None, self.odd)) == len(part)]
+        if plain:
+            ids = np.array(self.model.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            starts = np.append(0, ends[:-1])
-        else:
-            ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(between)), len(ids))
-            starts = np.append(0, ends[:-1] + 1)
+            self._remember(plain, ids, np.append(0, ends[:-1]), ends)
+        others = set(new).difference(plain)
+        odd = [word for word in others if self.mark and self.mark.encode() not in word]
+        if odd:
+            joined = self.mark.join(word.decode() for word in odd)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark)), len(ids))
+            self._remember(odd, ids, np.append(0, ends[:-1] + 1), ends)
+        for word in others.difference(odd):
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            self.memo[word] = np.array(ids, "<u4").tobytes()
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = ids.tobytes()
-        return (raw[i:j] for i, j in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+        found = (raw[i:j] for i, j in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+        self.memo.update(zip(words, found, strict=True))
+
+    def _word_ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The raw ids of each of these distinct words."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1]
+        letters = np.frombuffer(words.buffers()[2], np.uint8)[:offsets[-1]].copy()
+        kinds = self.kinds[letters]
+        second = np.flatnonzero(letters == 0xC3) + 1  # of the two bytes of a letter from \u00c0 to \u00ff
+        signs = second[np.isin(letters[second], (0x97, 0xB7))]  # the multiplication and the division sign
+        kinds[signs] = kinds[signs - 1] = np.maximum(kinds[signs - 1], _SIGN)
+        plain = ~np.repeat(np.logical_or.reduceat(kinds == _ODD, offsets[:-1]), np.diff(offsets))
+        capital = (letters >= 65) & (letters <= 90)
+        capital[second] = (letters[second] <= 0x9E) & (letters[second] != 0x97)
+        letters[capital & plain] += 32
+
+        first = np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)) & plain
+        first[offsets[:-1]] = True
+        starts = np.flatnonzero(first)
+        parts = _binary(np.append(starts, len(letters)), letters).dictionary_encode()
+        spelled = parts.dictionary.buffers()[2].to_pybytes()
+        part_ends = np.frombuffer(parts.dictionary.buffers()[1], np.int32)[:len(parts.dictionary) + 1].tolist()
+        distinct = [spelled[i:j] for i, j in pairwise(part_ends)]
+        new = [part for part in distinct if part not in self.memo]
+        if new:
+            self._learn(new)
+        ids = pa.array([self.memo[part] for part in distinct], pa.binary()).take(parts.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[:len(ids) + 1]
+        return _binary(ends[np.searchsorted(starts, offsets)], ids.buffers()[2])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
         if len(self.memo) > MEMO_WORDS:
             for word in list(islice(self.memo, MEMO_WORDS // 2)):
                 del self.memo[word]
-        split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.memo)
-        plain = [word for word in new if word.isalpha()] if self.ends_word.any() else []
-        other = [word for word in new.difference(plain) if self.mark and self.mark.encode() not in word]
-        for group, between in ((plain, " "), (other, self.mark)):
-            if group:
-                self.memo.update(zip(group, self._encode_all(group, between), strict=True))
-        for word in new.difference(self.memo):
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.memo[word] = np.array(ids, "<u4").tobytes()
-        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+        # A blank after each text keeps its last word apart from the next text's first.
+        raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        letter = ~_BLANK[raw]
+        first = letter & ~np.append(False, letter[:-1])
+        starts = np.flatnonzero(first[letter])
+        if not len(starts):
+            return [b""] * len(texts)
+        words = _binary(np.append(starts, np.count_nonzero(letter)), raw[letter]).dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        text_ends = np.cumsum([len(text) + 1 for text in texts])
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[np.append(0, np.searchsorted(np.flatnonzero(first), text_ends))].tolist()
+        payload = memoryview(ids.buffers()[2])
+        return [bytes(payload[i:j]) for i, j in pairwise(ends)]
+
+
+def _binary(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.BinaryArray:
+    """The values that lie between consecutive ``offsets`` of ``data``."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -44,6 +45,25 @@ def test_words_are_forgotten_but_stay_right(tokenizer, monkeypatch):
     assert len(encoder.memo) < 30
 
 
+def test_common_words_need_the_tokenizer_s_model_only(tokenizer):
+    encoder, library = token_store.WordEncoder(open(tokenizer, encoding="utf-8").read()), Tokenizer.from_file(tokenizer)
+    encoder.tokenizer = None
+    texts = ["Plain WORDS, 12 of them; 3×4÷5!", "", " \tÉté à l-Øuvre", "ÀÞÿß*×* (words)"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_any_mix_of_characters_equals_the_library(tokenizer):
+    encoder, library = token_store.WordEncoder(open(tokenizer, encoding="utf-8").read()), Tokenizer.from_file(tokenizer)
+    bits = ["a", "B", "É", "é", "×", "÷", "'s", "'", "'LL", "9", ".", "*", " ", "\n", "\x85", "\xa0", "\x1c", "<|startoftext|>", "<|endoftext|>",
+            "<", "T\u0308", "e\u0301", "日", "İ", "Σ", "ª", "\x7f", "\0", "the"]
+    draw = random.Random(7)
+    for _ in range(300):
+        texts = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(4)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])] == [
+            library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_classifier_learns_from_odd_tables(spark):
     good = [(i, "a well written text about rivers and towns " * (3 + i % 5)) for i in range(80)]
     bad = [(100 + i, "$$$ ### 0000 !!!" * (3 + i % 5)) for i in range(80)]
