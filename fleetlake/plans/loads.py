@@ -198,6 +198,17 @@ def days_matched(spark: SparkSession, out: str, periods: DataFrame) -> set[dt.da
     return {dt.date(r.year, r.month, r.day) for r in matched.select(*DAY_PARTS).distinct().collect()}
 
 
+def _stored_envelopes(raw: DataFrame, purpose: str) -> DataFrame:
+    """The envelopes of ``raw`` with their ``file_day``, from a table in the shared work folder.
+
+    Lines that are no envelope are left out on reading: a filter before
+    the write would be moved below the parse and parse every line twice.
+    """
+    path = work_dir(raw.sparkSession, purpose)
+    env.classify_lines(raw, ["file_day"]).write.parquet(path, compression=CODEC)
+    return raw.sparkSession.read.parquet(path).where("_is_object").drop("_is_object")
+
+
 def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out: str,
               history: DataFrame | None = None) -> LoadReport:
     """Load the given file days into the date-partitioned lake tables under ``out``.
@@ -226,9 +237,7 @@ def load_days(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date], out:
     out = out.rstrip("/")
     groups = [loaded[i:i + GROUP_DAYS] for i in range(0, len(loaded), GROUP_DAYS)]
     for group in groups:
-        parsed = work_dir(spark, "parsed-days")
-        env.parse_envelopes(select_days(raw, group), keep=["file_day"]).write.parquet(parsed, compression=CODEC)
-        envelopes = spark.read.parquet(parsed)
+        envelopes = _stored_envelopes(select_days(raw, group), "parsed-days")
         for table, rows, schema in (
                 ("vehicle", env.vehicle_rows(envelopes, ["file_day"]), VEHICLE),
                 ("operating_period", env.period_rows(envelopes, ["file_day"]), PERIOD)):
@@ -254,9 +263,7 @@ def due_tables(spark: SparkSession, raw: DataFrame, days: Iterable[dt.date],
 
     The lines are parsed once, into a table in the shared work folder.
     """
-    parsed = work_dir(spark, "due-days")
-    env.parse_envelopes(select_days(raw, sorted(set(days))), keep=["file_day"]).write.parquet(parsed, compression=CODEC)
-    envelopes = spark.read.parquet(parsed)
+    envelopes = _stored_envelopes(select_days(raw, sorted(set(days))), "due-days")
     vehicles, periods = (_with_day_parts(rows).drop("file_day") for rows in (
         env.vehicle_rows(envelopes, ["file_day"]), env.period_rows(envelopes, ["file_day"])))
     known = periods.select(*PERIOD_COLUMNS)

@@ -69,6 +69,20 @@ def test_backfill_is_repeatable_and_crosses_midnight(spark):
     assert loads.read_lake_table(spark, out, "vehicle").count() == 4
 
 
+def test_each_line_is_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    raw = raw_frame(spark, day_lines())
+    due = loads.due_tables(spark, raw.withColumn("line", counted("line")), [D1, D2])
+    assert read.value == len(day_lines())
+    assert due["vehicle"].count() == sum('"on": "vehicle"' in line for _, line in day_lines())
+
+
 def test_emptied_day_is_cleared(spark):
     out = tempfile.mkdtemp()
     loads.backfill(spark, raw_frame(spark, day_lines()), D1, D2, out)
